@@ -1,0 +1,61 @@
+"""Load steps that write the warehouse: each validates its batch, replaces its
+table (whole, or by year) and, for stations, triggers the model build."""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..sources.warehouse import Warehouse
+from .build import build_models
+from .loads import population_history, registration_history, station_snapshot_batch, utc_now
+from .models import Models
+
+
+class EmptyBatchError(RuntimeError):
+    """A load found no rows; the table is left as it was."""
+
+
+def load_station_snapshot(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
+                          registration_loaded: DataFrame | None = None,
+                          population_loaded: DataFrame | None = None,
+                          state_geography: DataFrame | None = None,
+                          ingested_at: _dt.datetime | None = None, allow_empty: bool = False,
+                          as_of_year: int | None = None) -> DataFrame:
+    """Replace the station table with the newest landed snapshot, then rebuild
+    the models when the other inputs are given.  Returns the station table."""
+    warehouse.create_layers()
+    batch = station_snapshot_batch(landing, ingested_at or utc_now())
+    if not allow_empty and batch.isEmpty():
+        raise EmptyBatchError("the newest snapshot holds no US electric stations; "
+                              "the station table was left unchanged")
+    stations = warehouse.replace(batch, "raw", "station_loaded")
+    if registration_loaded is not None and population_loaded is not None \
+            and state_geography is not None:
+        models = Models(stations, registration_loaded, population_loaded, state_geography,
+                        as_of_year=as_of_year)
+        build_models(spark, models, warehouse).collect()
+    return stations
+
+
+def load_registration_history(landing: DataFrame, warehouse: Warehouse,
+                              ingested_at: _dt.datetime | None = None) -> DataFrame:
+    """Apply every landed registration file; each year present in the result
+    replaces that year of the table, other years stay."""
+    warehouse.create_layers()
+    batch = registration_history(landing, ingested_at)
+    return warehouse.replace_partitions(batch, "raw", "registration_loaded", "year")
+
+
+def load_population_history(census_landing: DataFrame, warehouse: Warehouse,
+                            ingested_at: _dt.datetime | None = None) -> DataFrame:
+    """Apply every census response; each loaded vintage replaces its year."""
+    warehouse.create_layers()
+    batch = population_history(census_landing, ingested_at)
+    return warehouse.replace_partitions(batch, "raw", "population_loaded", "year")
+
+
+def load_geography(geography: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the state geography dimension whole (FIPS codes stay text)."""
+    return warehouse.replace(geography, "curated", "state_geography")
