@@ -44,7 +44,10 @@ def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Build the six marts once into a run warehouse and read them back, so the
+    datasets derived from them do not recompute the station deduplication."""
     m = _models(spark, root)
+    build.build_models(spark, m, _warehouse(spark))
     names = ["stations_by_state", "stations_by_city", "station_density",
              "adoption_vs_infrastructure", "stations_by_region", "stations_over_time"]
     out = {n: m.get(n) for n in names}
@@ -98,21 +101,10 @@ def model_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the datasets and report the records written to each."""
     out_dir = new_run_folder(spark, "export")
     export.dashboard_export(_all_marts(spark, root), out_dir)
-    return spark.read.parquet(_record_counts(spark, out_dir))
-
-
-def _record_counts(spark: SparkSession, out_dir: str) -> str:
-    """Count the written records of each dataset and store the counts."""
-    path = f"{out_dir}/_records"
-    counts = None
-    for dataset in export.DATASETS:
-        c = spark.read.text(export.dataset_path(out_dir, dataset)).groupBy().count().selectExpr(
-            f"'{dataset}' as dataset", "cast(count as bigint) as records")
-        counts = c if counts is None else counts.unionByName(c)
-    counts.write.mode("overwrite").parquet(path)
-    return path
+    return export.written_records(spark, out_dir)
 
 
 def export_readback(spark: SparkSession, root: str) -> DataFrame:

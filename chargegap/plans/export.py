@@ -67,6 +67,16 @@ def dashboard_export(marts: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return out
 
 
+def written_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(dataset, records) counted from the exported files themselves."""
+    out = None
+    for dataset in DATASETS:
+        c = spark.read.text(dataset_path(out_dir, dataset)).agg(F.count(F.lit(1)).alias("records"))
+        c = c.select(F.lit(dataset).alias("dataset"), F.col("records").cast("bigint"))
+        out = c if out is None else out.unionByName(c)
+    return out
+
+
 def _read_lines(spark: SparkSession, out_dir: str, dataset: str, schema: StructType) -> DataFrame:
     """The exported records with their 1-based position in the file."""
     text = spark.read.text(dataset_path(out_dir, dataset)).coalesce(1)

@@ -85,11 +85,10 @@ def type_station_rows(landing: DataFrame, ingested_at: _dt.datetime) -> DataFram
 
 def latest_snapshot_rows(landing: DataFrame) -> DataFrame:
     """Rows of the snapshot file whose name carries the latest date, whatever
-    its landing time.  A semi join against the one-row maximum keeps it a plan,
-    not a driver-side decision."""
-    dated = landing.withColumn("_snapshot_date", snapshot_date("snapshot_file"))
-    newest = dated.select(F.max("_snapshot_date").alias("_snapshot_date"))
-    return dated.join(newest, "_snapshot_date", "left_semi").drop("_snapshot_date")
+    its landing time.  The latest date is a scalar subquery over the file-name
+    column alone, evaluated once before the scan of the rows."""
+    newest = landing.select(F.max(snapshot_date("snapshot_file"))).scalar()
+    return landing.where(snapshot_date("snapshot_file") == newest)
 
 
 def station_snapshot_batch(landing: DataFrame, ingested_at: _dt.datetime | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def load_station_snapshot(spark: SparkSession, landing: DataFrame, warehouse: Wa
             and state_geography is not None:
         models = Models(stations, registration_loaded, population_loaded, state_geography,
                         as_of_year=as_of_year)
-        build_models(spark, models, warehouse).collect()
+        build_models(spark, models, warehouse)
     return stations
 
 

@@ -24,27 +24,18 @@ def _files_by_date(landing: DataFrame) -> DataFrame:
 def snapshot_diff(landing: DataFrame, new_file: str | None = None,
                   old_file: str | None = None) -> DataFrame:
     """Rows added and removed between two snapshots, as whole text rows with
-    repeats counted.  By default the two files with the latest name dates."""
+    repeats counted.  By default the snapshots with the latest and the second
+    latest name dates; each side is a filter on the file column (scalar
+    subqueries pick the default dates), so only the two files are read."""
     rows = landing.select("snapshot_file", *STATION_TEXT_COLUMNS)
-    if new_file is None or old_file is None:
-        files = _files_by_date(landing)
-        last = files.select(F.max("_seq")).scalar()
-        pick = files.select("snapshot_file",
-                            F.when(F.col("_seq") == last, "new")
-                            .when(F.col("_seq") == last - 1, "old").alias("_side"))
-        if new_file is not None:
-            pick = pick.select("snapshot_file", F.when(F.col("snapshot_file") == new_file, "new")
-                               .when(F.col("_side") == "old", "old").alias("_side"))
-        if old_file is not None:
-            pick = pick.select("snapshot_file", F.when(F.col("snapshot_file") == old_file, "old")
-                               .when(F.col("_side") == "new", "new").alias("_side"))
-        sided = rows.join(pick.where(F.col("_side").isNotNull()), "snapshot_file", "inner")
-    else:
-        side = (F.when(F.col("snapshot_file") == new_file, "new")
-                .when(F.col("snapshot_file") == old_file, "old"))
-        sided = rows.select("*", side.alias("_side")).where(F.col("_side").isNotNull())
-    new = sided.where(F.col("_side") == "new").select(*STATION_TEXT_COLUMNS)
-    old = sided.where(F.col("_side") == "old").select(*STATION_TEXT_COLUMNS)
+    day = snapshot_date("snapshot_file")
+    dates = landing.select(day.alias("d"))
+    latest = dates.select(F.max("d")).scalar()
+    second = dates.where(F.col("d") < latest).select(F.max("d")).scalar()
+    new_side = F.col("snapshot_file") == new_file if new_file is not None else day == latest
+    old_side = F.col("snapshot_file") == old_file if old_file is not None else day == second
+    new = rows.where(new_side).select(*STATION_TEXT_COLUMNS)
+    old = rows.where(old_side).select(*STATION_TEXT_COLUMNS)
     return multiset_diff(new, old, STATION_TEXT_COLUMNS)
 
 

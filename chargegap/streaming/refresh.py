@@ -50,7 +50,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse,
     stations = warehouse.replace(typed, "raw", "station_loaded")
     models = Models(stations, registration_loaded, population_loaded, state_geography,
                     as_of_year=as_of_year)
-    build_models(spark, models, warehouse).collect()
+    build_models(spark, models, warehouse)
     marker = spark.createDataFrame([(newest,)], "snapshot_date date")
     warehouse.replace(marker, "raw", APPLIED_TABLE)
     return True
