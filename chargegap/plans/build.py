@@ -4,6 +4,7 @@ lineage order, optionally only a selected subset."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,25 @@ CUBE_MARTS = ("stations_by_state", "stations_by_city", "stations_over_time")
 
 
 def _lineage_order(selected: Sequence[str]) -> list[str]:
+    """The selected models, each after every model it reads."""
     unknown = set(selected) - set(ALL_MODELS)
     if unknown:
         raise ValueError(f"unknown models: {sorted(unknown)}")
-    return [m for m in ALL_MODELS if m in set(selected)]
+    order: list[str] = []
+
+    def visit(name: str) -> None:
+        for upstream in UPSTREAM[name]:
+            visit(upstream)
+        if name not in order:
+            order.append(name)
+
+    for name in ALL_MODELS:
+        visit(name)
+    return [m for m in order if m in set(selected)]
+
+
+def _depth(name: str) -> int:
+    return 1 + max((_depth(u) for u in UPSTREAM[name]), default=-1)
 
 
 def build_models(spark: SparkSession, models: Models, warehouse: Warehouse,
@@ -44,17 +60,25 @@ def build_models(spark: SparkSession, models: Models, warehouse: Warehouse,
         models.overrides["station_cube"] = warehouse.replace(
             models.get("station_cube"), "curated", "station_cube")
 
-    counts = []
-    for name in order:
+    def publish(name: str) -> None:
         if name in STAGING_MODELS:
             models.get(name).createOrReplaceTempView(name)
             models.overrides[name] = spark.table(name)
-            if name == "stg_stations" and "station_cube" in models.overrides:
-                rows = models.overrides["station_cube"].agg(F.sum("n"))
-            else:
-                rows = models.overrides[name].agg(F.count(F.lit(1)))
         else:
             models.overrides[name] = warehouse.replace(models.get(name), "analytics", name)
+
+    # Models of the same lineage depth read nothing from each other, so their
+    # writes run as concurrent Spark jobs.
+    for depth in sorted({_depth(n) for n in order}):
+        level = [n for n in order if _depth(n) == depth]
+        with ThreadPoolExecutor(max_workers=max(1, len(level))) as pool:
+            list(pool.map(publish, level))
+
+    counts = []
+    for name in order:
+        if name == "stg_stations" and "station_cube" in models.overrides:
+            rows = models.overrides["station_cube"].agg(F.sum("n"))
+        else:
             rows = models.overrides[name].agg(F.count(F.lit(1)))
         counts.append(rows.select(F.lit(name).alias("model"),
                                   F.coalesce(F.col(rows.columns[0]), F.lit(0))

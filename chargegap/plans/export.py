@@ -3,6 +3,8 @@ their read-back check, and publishing only when something changed."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -54,13 +56,18 @@ def dataset_path(out_dir: str, dataset: str) -> str:
 def dashboard_export(marts: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the seven datasets as JSON Lines in export order, NULL fields kept,
     replacing the previous export.  Returns (dataset, records)."""
-    counts = []
-    for dataset, model in DATASETS.items():
+    def write(item: tuple[str, str]) -> None:
+        dataset, model = item
         df = normalize_export(marts[model])
         (_ordered(dataset, df).write.mode("overwrite").option("ignoreNullFields", False)
          .json(dataset_path(out_dir, dataset)))
-        counts.append(marts[model].agg(F.count(F.lit(1)).alias("records"))
-                      .select(F.lit(dataset).alias("dataset"), "records"))
+
+    # The seven writes are independent Spark jobs and run concurrently.
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        list(pool.map(write, DATASETS.items()))
+    counts = [marts[model].agg(F.count(F.lit(1)).alias("records"))
+              .select(F.lit(dataset).alias("dataset"), "records")
+              for dataset, model in DATASETS.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -77,15 +77,18 @@ def station_density(by_state: DataFrame, population: DataFrame, geography: DataF
     )
 
 
-def adoption_vs_infrastructure(by_state: DataFrame, density: DataFrame, registrations: DataFrame,
+def adoption_vs_infrastructure(density: DataFrame, registrations: DataFrame,
                                registration_year: int = 2024) -> DataFrame:
-    """Vehicles per station (also the gap score) and vehicles per 100,000 residents."""
+    """Vehicles per station (also the gap score) and vehicles per 100,000 residents.
+
+    ``density`` already holds one row per state of the state mart with its
+    station counts, so the registrations of ``registration_year`` are its only
+    join: the state mart is not aggregated a second time."""
     regs = (registrations.where(F.col("year") == registration_year)
             .select("state", "ev_count", F.col("year").alias("registration_year")))
-    dens = density.select("state", "state_name", "population", "population_year",
-                          "stations_per_100k")
-    j = (by_state.select("state", "total_stations", "open_stations", "stations_with_dc_fast")
-         .join(dens, "state", "left").join(regs, "state", "left"))
+    j = density.select("state", "state_name", "population", "population_year", "total_stations",
+                       "open_stations", "stations_with_dc_fast", "stations_per_100k"
+                       ).join(regs, "state", "left")
     gap = scaled_ratio("ev_count", "total_stations", 1, 1)
     return j.select(
         "state", "state_name", "population", "population_year", "total_stations",

@@ -22,7 +22,7 @@ UPSTREAM = {
     "stations_by_city": ("stg_stations",),
     "stations_over_time": ("stg_stations",),
     "station_density": ("stations_by_state", "stg_population"),
-    "adoption_vs_infrastructure": ("stations_by_state", "station_density", "stg_registrations"),
+    "adoption_vs_infrastructure": ("station_density", "stg_registrations"),
     "stations_by_region": ("adoption_vs_infrastructure",),
 }
 
@@ -91,8 +91,7 @@ class Models:
 
     def _build_adoption_vs_infrastructure(self) -> DataFrame:
         return marts.adoption_vs_infrastructure(
-            self.get("stations_by_state"), self.get("station_density"),
-            self.get("stg_registrations"), self.registration_year)
+            self.get("station_density"), self.get("stg_registrations"), self.registration_year)
 
     def _build_stations_by_region(self) -> DataFrame:
         return marts.stations_by_region(self.get("adoption_vs_infrastructure"),

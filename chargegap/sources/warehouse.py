@@ -8,6 +8,8 @@ from a short plan instead of recomputing the lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import POPULATION_LOADED, REGISTRATION_LOADED, STATION_LOADED
@@ -32,17 +34,30 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
+        """True when the table has been written completely (its success marker)."""
+        fs, marker = self._fs_path(self.path(layer, name) + "/_SUCCESS")
+        return bool(fs.exists(marker))
+
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS"))
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
     def create_layers(self) -> None:
-        """Create the three layers and empty raw tables when they are absent."""
-        for name, schema in RAW_TABLES.items():
-            if not self.exists("raw", name):
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                    self.path("raw", name))
+        """Create the three layers and the empty raw tables when they are absent;
+        existing tables are left as they are."""
+        for layer in LAYERS:
+            fs, p = self._fs_path(f"{self.root}/{layer}")
+            fs.mkdirs(p)
+        missing = [(n, s) for n, s in RAW_TABLES.items() if not self.exists("raw", n)]
+
+        def create(item) -> None:
+            name, schema = item
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+                self.path("raw", name))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
+            list(pool.map(create, missing))
 
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
         reader = self.spark.read
