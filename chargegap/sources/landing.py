@@ -44,7 +44,7 @@ def read_census_json(spark: SparkSession, path: str, vintage_year: int,
                      http_status: int = 200) -> DataFrame:
     """Census responses saved as files (one JSON document per file) as rows of
     ``census_landing``."""
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(F.lit(vintage_year).cast("int").alias("vintage_year"),
                       F.col("_metadata.file_modification_time").cast("timestamp_ntz")
                       .alias("fetched_at"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..plans.build import build_models
 from ..plans.loads import filter_source_scope, snapshot_date, type_station_rows, utc_now
 from ..plans.models import Models
+from ..sources.landing import read_station_csv
 from ..sources.schemas import STATION_LANDING
 from ..sources.warehouse import Warehouse
 
@@ -59,20 +60,38 @@ def apply_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse,
 def refresh_on_arrival(spark: SparkSession, landing_dir: str, warehouse_root: str,
                        checkpoint_location: str, registration_loaded: DataFrame,
                        population_loaded: DataFrame, state_geography: DataFrame,
-                       as_of_year: int | None = None, max_files_per_trigger: int | None = None
-                       ) -> DataFrame:
+                       as_of_year: int | None = None, max_files_per_trigger: int | None = None,
+                       landing_format: str = "parquet") -> DataFrame:
     """Process every landed file not yet seen (``availableNow``) and return the
     station table as it stands afterwards.
 
-    The landing folder holds Parquet files with the ``station_landing``
-    columns (one file per snapshot as it lands)."""
+    ``landing_format`` is ``parquet`` for files with the ``station_landing``
+    columns, or ``csv`` for raw snapshot CSV files.  CSV columns must bind by
+    header name, which a streaming CSV schema cannot do, so for CSV the stream
+    only reports which files arrived and the newest one is read with the batch
+    CSV reader."""
     warehouse = Warehouse(spark, warehouse_root)
-    reader = spark.readStream.schema(STATION_LANDING)
+    if landing_format == "parquet":
+        reader = spark.readStream.schema(STATION_LANDING)
+    elif landing_format == "csv":
+        reader = spark.readStream.format("text")
+    else:
+        raise ValueError(f"unsupported landing format {landing_format!r}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
+
+    if landing_format == "parquet":
+        stream = reader.parquet(landing_dir)
+    else:
+        stream = reader.load(landing_dir).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_name").alias("snapshot_file"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if landing_format == "csv":
+            batch = _newest_csv_files(spark, batch)
+            if batch is None:
+                return
         apply_batch(spark, batch, warehouse, registration_loaded, population_loaded,
                     state_geography, as_of_year)
 
@@ -81,3 +100,14 @@ def refresh_on_arrival(spark: SparkSession, landing_dir: str, warehouse_root: st
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return warehouse.read("raw", "station_loaded")
+
+
+def _newest_csv_files(spark: SparkSession, arrivals: DataFrame) -> DataFrame | None:
+    """The landed rows of the newest snapshot among the files of one batch.
+    Only file paths reach the driver (one per arrived file of that day)."""
+    files = arrivals.select("path", "snapshot_file").distinct()
+    newest = files.select(F.max(snapshot_date("snapshot_file"))).first()[0]
+    if newest is None:
+        return None
+    paths = [r.path for r in files.where(snapshot_date("snapshot_file") == F.lit(newest)).collect()]
+    return read_station_csv(spark, paths)

@@ -53,3 +53,32 @@ def test_refresh_applies_newest_and_skips_late_older_files(spark):
     stamp = refresh().select("_ingested_at").distinct().collect()
     assert len(stamp) == 1
     assert refresh().select("_ingested_at").distinct().collect() == stamp
+
+
+def test_refresh_from_csv_files(spark):
+    import os
+
+    from chargegap.sources.schemas import STATION_TEXT_COLUMNS
+    root = data_dir("sf0.001")
+    regs = read_table(spark, root, "registration_loaded")
+    pop = read_table(spark, root, "population_loaded")
+    geo = read_table(spark, root, "state_geography")
+    import tempfile
+    run = new_run_folder(spark, "test-refresh-csv")
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = ",".join(["id", "state", "fuel_type_code", "country", "status_code", "ev_connector_types"])
+    # Made-up snapshot files; the older day lands last.
+    files = {"stations_20260302.csv": ["1,AB,ELEC,US,E,CCS", "2,AB,ELEC,US,P,J1772", "3,CD,LPG,US,E,"],
+             "stations_20260301.csv": ["9,AB,ELEC,US,E,J1772"]}
+
+    def refresh():
+        return refresh_on_arrival(spark, land, f"{run}/wh", f"{run}/_stream", regs, pop, geo,
+                                  as_of_year=2026, landing_format="csv")
+
+    for name, lines in files.items():
+        with open(os.path.join(land, name), "w") as f:
+            f.write(header + "\n" + "\n".join(lines) + "\n")
+        got = sorted(r.station_id for r in refresh().collect())
+        assert got == [1, 2]
+    assert set(refresh().columns) >= {"station_id", "ev_connector_types"}
+    assert len(STATION_TEXT_COLUMNS) == 16
