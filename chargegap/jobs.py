@@ -340,3 +340,18 @@ def snapshot_churn_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def stations_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.stations_by_snapshot(read_table(spark, root, "station_landing"))
+
+
+# -- trends ------------------------------------------------------------------------------------
+
+def state_growth_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return insights.state_growth_by_year(_mart(spark, root, "stg_stations"), AS_OF_YEAR)
+
+
+def registration_growth(spark: SparkSession, root: str) -> DataFrame:
+    return insights.registration_growth(_mart(spark, root, "stg_registrations"))
+
+
+def gap_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return insights.gap_trend_by_state(m.get("stg_stations"), m.get("stg_registrations"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import compact_number, iso_state_code, region_label, scaled_ratio
@@ -294,9 +294,7 @@ def yoy_growth(series: DataFrame) -> DataFrame:
     cur = _series_total(series)
     prev = cur.select((F.col("year") + 1).alias("year"), F.col("total").alias("prev_total"))
     j = cur.join(prev, "year", "left")
-    num = (F.col("total") - F.col("prev_total")).cast("decimal(38,0)") * F.lit(100)
-    den = F.col("prev_total").cast("decimal(38,0)")
-    pct = F.round(F.try_divide(num.cast("decimal(38,18)"), den), 0).cast("bigint")
+    pct = _whole_percent_change(F.col("total"), F.col("prev_total"))
     j = j.select("year", "total", "prev_total", pct.alias("growth_pct"))
     label = F.when(F.col("growth_pct").isNull(), F.lit("")).otherwise(
         F.concat(F.lit("+"), F.col("growth_pct").cast("string"), F.lit("% YoY")))
@@ -318,3 +316,64 @@ def total_as_of(targets: DataFrame, series: DataFrame) -> DataFrame:
     out = backward_asof(targets, "target", _series_total(series), "year", ["total"],
                         key_alias="as_of_year")
     return out.select("target", "as_of_year", "total")
+
+
+# -- trends per state -------------------------------------------------------------------
+
+def state_growth_by_year(stations: DataFrame, as_of_year: int, first_year: int = 2000) -> DataFrame:
+    """Openings per state and opening year since ``first_year``, with running
+    totals per state: the per-state version of the growth series.
+
+    State x year grain; the running window is partitioned by state."""
+    opened = stations.where(F.col("open_date").between(F.lit(f"{first_year}-01-01").cast("date"),
+                                                       F.lit(f"{as_of_year}-12-31").cast("date")))
+    yearly = opened.groupBy("state", F.year("open_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("new_stations"),
+        F.count_if(F.col("has_dc_fast")).alias("new_dc_fast_stations"))
+    w = (Window.partitionBy("state").orderBy("year")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return yearly.select("state", "year", "new_stations", "new_dc_fast_stations",
+                         F.sum("new_stations").over(w).alias("cumulative_stations"),
+                         F.sum("new_dc_fast_stations").over(w).alias("cumulative_dc_fast"))
+
+
+def _whole_percent_change(cur: Column, prev: Column) -> Column:
+    """(cur - prev) / prev * 100 rounded half away from zero; NULL without a base."""
+    num = (cur - prev).cast("decimal(38,0)") * F.lit(100)
+    return F.round(F.try_divide(num.cast("decimal(38,18)"), prev.cast("decimal(38,0)")), 0).cast("bigint")
+
+
+def registration_growth(registrations: DataFrame) -> DataFrame:
+    """Registered vehicles per state and year next to the figure of calendar
+    year - 1, with the whole-percent change (blank when that year is absent)."""
+    cur = registrations.select("state", "year", "ev_count")
+    prev = registrations.select("state", (F.col("year") + 1).alias("year"),
+                                F.col("ev_count").alias("prev_ev_count"))
+    j = cur.join(prev, ["state", "year"], "left")
+    return j.select("state", "year", "ev_count", "prev_ev_count",
+                    _whole_percent_change(F.col("ev_count"), F.col("prev_ev_count")).alias("growth_pct"))
+
+
+def gap_trend_by_state(stations: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Vehicles per station over the years: each registration year's vehicles
+    divided by the state's stations opened up to the end of that year (dated
+    stations only; closures are not known).
+
+    Openings are counted per (state, year) first; a running sum over the state's
+    merged stream of opening years and registration years then gives every
+    registration year its count without a range join."""
+    openings = (stations.where(F.col("open_date").isNotNull())
+                .groupBy("state", F.year("open_date").cast("int").alias("year"))
+                .agg(F.count(F.lit(1)).alias("_opened")))
+    regs = registrations.select("state", "year", "ev_count")
+    merged = (openings.select("state", "year", "_opened", F.lit(None).cast("bigint").alias("ev_count"),
+                              F.lit(False).alias("_is_reg"))
+              .unionByName(regs.select("state", "year", F.lit(0).cast("bigint").alias("_opened"),
+                                       "ev_count", F.lit(True).alias("_is_reg"))))
+    w = (Window.partitionBy("state").orderBy("year", "_is_reg")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = merged.select("state", "year", "ev_count", "_is_reg",
+                            F.sum("_opened").over(w).alias("stations_opened"))
+    out = running.where("_is_reg")
+    return out.select("state", "year", "ev_count", F.col("stations_opened").cast("bigint"),
+                      scaled_ratio("ev_count", "stations_opened", 1, 1).alias("evs_per_station"))
