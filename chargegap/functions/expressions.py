@@ -13,6 +13,7 @@ __all__ = [
     "normalize_upper", "flag_dc_fast", "decode_status", "split_connectors", "lenient_long",
     "lenient_double", "lenient_date", "iso_timestamp_utc", "strip_whitespace", "is_plain_integer",
     "pad_fips", "region_label", "iso_state_code", "compact_number", "half_up_double",
+    "blank_to_null", "connectors_to_json", "connectors_from_json",
 ]
 
 # Connector tokens that mark a DC fast charger (exact, case-sensitive match).
@@ -166,3 +167,18 @@ def compact_number(value: Column | str) -> Column:
             .when(F.abs(v) >= 1e6, F.concat(F.regexp_replace(millions, ",", ""), F.lit("M")))
             .when(F.abs(v) >= 1e3, F.concat(F.regexp_replace(thousands, ",", ""), F.lit("k")))
             .otherwise(plain))
+
+
+def blank_to_null(c: Column | str) -> Column:
+    """An empty string becomes NULL; other values are kept."""
+    return F.nullif(_col(c), F.lit(""))
+
+
+def connectors_to_json(c: Column | str) -> Column:
+    """A connector list as JSON text (for text-only staging)."""
+    return F.to_json(_col(c))
+
+
+def connectors_from_json(c: Column | str) -> Column:
+    """JSON text back to a connector list; malformed text gives NULL."""
+    return F.from_json(_col(c), "array<string>")

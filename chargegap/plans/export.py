@@ -84,6 +84,11 @@ def written_records(spark: SparkSession, out_dir: str) -> DataFrame:
     return out
 
 
+def read_exported(spark: SparkSession, out_dir: str, dataset: str, schema: StructType) -> DataFrame:
+    """An exported dataset read back with an explicit schema (dates as text)."""
+    return spark.read.schema(schema).json(dataset_path(out_dir, dataset))
+
+
 def _read_lines(spark: SparkSession, out_dir: str, dataset: str, schema: StructType) -> DataFrame:
     """The exported records with their 1-based position in the file."""
     text = spark.read.text(dataset_path(out_dir, dataset)).coalesce(1)

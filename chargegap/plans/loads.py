@@ -40,6 +40,11 @@ def ntz_literal(value: _dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def stamp_ingested_at(df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
+    """Add the load time shared by every row of one load."""
+    return df.withColumn("_ingested_at", ntz_literal(at or utc_now()))
+
+
 def snapshot_date(file_col: Column | str = "snapshot_file") -> Column:
     """The YYYYMMDD date carried in a snapshot file name."""
     c = F.col(file_col) if isinstance(file_col, str) else file_col

@@ -81,6 +81,15 @@ def dc_signal_crosstab(station_loaded: DataFrame) -> DataFrame:
     return _crosstab(kept, "has_dc_fast", "dc_reported")
 
 
+def ratio_of_sums(df: DataFrame, keys: list[str], num: str, den: str, per: int = 100,
+                  digits: int = 1, name: str = "ratio") -> DataFrame:
+    """Re-aggregate a ratio at any grain from its numerator and denominator sums
+    (never by averaging finer-grained ratios)."""
+    g = df.groupBy(*keys) if keys else df.groupBy()
+    agg = g.agg(F.sum(num).alias(num), F.sum(den).alias(den))
+    return agg.select(*keys, num, den, scaled_ratio(num, den, per, digits).alias(name))
+
+
 def dc_undercount_by_state(stations: DataFrame) -> DataFrame:
     """Per state, DC-fast stations reporting no DC port count, and the reverse."""
     dc, ports = F.col("has_dc_fast"), F.col("dc_fast_ports")

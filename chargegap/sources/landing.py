@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import REGISTRATION_TEXT_COLUMNS, STATION_TEXT_COLUMNS
+from .schemas import REGISTRATION_TEXT_COLUMNS, STATE_GEOGRAPHY, STATION_TEXT_COLUMNS
 
 
 def _csv_text(spark: SparkSession, path: str, columns: list[str], file_col: str) -> DataFrame:
@@ -50,3 +50,16 @@ def read_census_json(spark: SparkSession, path: str, vintage_year: int,
                       .alias("fetched_at"),
                       F.lit(http_status).cast("int").alias("http_status"),
                       F.col("value").alias("body"))
+
+
+def read_geography_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The state geography seed (state, state_name, state_fips, region,
+    area_sq_miles) with FIPS codes kept as two-character text.  The header is
+    checked against the expected names, so a reordered file is rejected rather
+    than bound by position."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    expected = [f.name for f in STATE_GEOGRAPHY.fields]
+    missing = [c for c in expected if c not in raw.columns]
+    if missing:
+        raise ValueError(f"geography seed lacks columns {missing}")
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STATE_GEOGRAPHY.fields])

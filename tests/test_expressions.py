@@ -92,3 +92,18 @@ def test_compact_number_labels(spark):
     values = [4506800.0, 86816.0, 51.9, 0.0, 999.0, 1000.0, 1234567.0, 12.3456, 999999.0]
     assert one_col(spark, values, compact_number, "double") == [
         "4.51M", "86.8k", "51.9", "0", "999", "1.0k", "1.23M", "12.346", "1000.0k"]
+
+
+def test_blank_to_null_and_connector_json_round_trip(spark):
+    from chargegap.functions import blank_to_null, connectors_from_json, connectors_to_json
+    assert one_col(spark, ["", " ", "x", None], blank_to_null) == [None, " ", "x", None]
+    df = spark.createDataFrame([(["CCS", "J1772"],), ([],), (None,)], "c array<string>")
+    back = [r[0] for r in df.select(connectors_from_json(connectors_to_json("c"))).collect()]
+    assert back == [["CCS", "J1772"], [], None]
+
+
+def test_ratio_of_sums_regroups_sums(spark):
+    from chargegap.plans.quality import ratio_of_sums
+    df = spark.createDataFrame([("A", 1, 3), ("A", 1, 1), ("B", 0, 0)], "k string, n bigint, d bigint")
+    got = {r.k: r.ratio for r in ratio_of_sums(df, ["k"], "n", "d", 100, 1).collect()}
+    assert got == {"A": 50.0, "B": None}

@@ -54,3 +54,12 @@ def test_census_json_file(spark):
     landing = read_census_json(spark, folder, 2022)
     got = [tuple(r) for r in loads.population_history(landing).drop("_ingested_at").collect()]
     assert got == [("06", "Alpha", 2022, 1000)]
+
+
+def test_geography_csv_keeps_fips_text(spark):
+    from chargegap.sources.landing import read_geography_csv
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up geography rows, columns in another order than the table.
+    write(folder, "geo.csv", "state_fips,state,state_name,region,area_sq_miles\n06,AB,Alpha,W,1000\n")
+    r = read_geography_csv(spark, folder).first()
+    assert tuple(r) == ("AB", "Alpha", "06", "W", 1000)
