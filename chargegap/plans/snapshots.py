@@ -15,7 +15,7 @@ from .loads import filter_source_scope, snapshot_date
 def _files_by_date(landing: DataFrame) -> DataFrame:
     """One row per snapshot file with its name date and its position among the
     distinct dates (1 = earliest).  File grain, so the window is small."""
-    files = landing.groupBy("snapshot_file").agg(F.lit(1).alias("_x")).select(
+    files = landing.select("snapshot_file").distinct().select(
         "snapshot_file", snapshot_date("snapshot_file").alias("snapshot_date"))
     seq = F.dense_rank().over(Window.orderBy(F.col("snapshot_date").asc_nulls_first()))
     return files.select("snapshot_file", "snapshot_date", seq.alias("_seq"))

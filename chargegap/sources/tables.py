@@ -26,16 +26,3 @@ def read_table(spark: SparkSession, root: str, name: str,
         reader = reader.schema(schema)
     df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
-
-
-class Tables:
-    """The raw tables of one data folder, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
