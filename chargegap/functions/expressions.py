@@ -93,7 +93,7 @@ def lenient_long(text: Column | str) -> Column:
     """Numeral (optional surrounding spaces) rounded half away from zero to a
     bigint; anything else gives NULL."""
     c = _col(text)
-    num = F.trim(c).try_cast("decimal(38,12)")
+    num = F.trim(c).try_cast("decimal(38,18)")
     return F.when(c.rlike(_NUMERAL), F.round(num, 0)).try_cast("bigint")
 
 

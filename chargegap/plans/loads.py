@@ -199,6 +199,16 @@ def census_records(census_landing: DataFrame) -> DataFrame:
     return out.withColumn("_good", F.coalesce(good, F.lit(False)))
 
 
+def census_load_report(census_landing: DataFrame) -> DataFrame:
+    """One row per census response: whether it can load, and its record count."""
+    recs = census_records(census_landing)
+    per = recs.groupBy("_load").agg(
+        F.first("vintage_year").alias("vintage_year"), F.first("fetched_at").alias("fetched_at"),
+        F.first("http_status").alias("http_status"), F.bool_and("_good").alias("loaded"),
+        F.count_if(~F.col("_no_record")).alias("records"))
+    return per.select("vintage_year", "fetched_at", "http_status", "records", "loaded")
+
+
 def population_history(census_landing: DataFrame, ingested_at: _dt.datetime | None = None,
                        excluded_fips=EXCLUDED_FIPS) -> DataFrame:
     """The population table after applying every census response in fetched_at

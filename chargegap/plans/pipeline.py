@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.warehouse import Warehouse
 from .build import build_models
-from .loads import population_history, registration_history, station_snapshot_batch, utc_now
+from .loads import (census_load_report, population_history, registration_history,
+                    station_snapshot_batch, strict_registration_batch, utc_now)
+from .quality import registration_load_rejects
 from .models import Models
 
 
@@ -42,16 +44,30 @@ def load_station_snapshot(spark: SparkSession, landing: DataFrame, warehouse: Wa
 def load_registration_history(landing: DataFrame, warehouse: Warehouse,
                               ingested_at: _dt.datetime | None = None) -> DataFrame:
     """Apply every landed registration file; each year present in the result
-    replaces that year of the table, other years stay."""
+    replaces that year of the table, other years stay.  Files that break the
+    strict rules load nothing and are reported in ``registration_load_report``."""
     warehouse.create_layers()
+    warehouse.replace(registration_load_rejects(landing), "raw", "registration_load_report")
     batch = registration_history(landing, ingested_at)
     return warehouse.replace_partitions(batch, "raw", "registration_loaded", "year")
 
 
+def load_registration_file(batch: DataFrame, warehouse: Warehouse,
+                           ingested_at: _dt.datetime | None = None) -> DataFrame:
+    """Load one landed registration file strictly: a malformed row fails the
+    whole file with an error and the table is left as it was; a good file
+    replaces the years it contains."""
+    warehouse.create_layers()
+    typed = strict_registration_batch(batch, ingested_at)
+    return warehouse.replace_partitions(typed, "raw", "registration_loaded", "year")
+
+
 def load_population_history(census_landing: DataFrame, warehouse: Warehouse,
                             ingested_at: _dt.datetime | None = None) -> DataFrame:
-    """Apply every census response; each loaded vintage replaces its year."""
+    """Apply every census response; each loaded vintage replaces its year.
+    Responses that cannot load are reported in ``census_load_report``."""
     warehouse.create_layers()
+    warehouse.replace(census_load_report(census_landing), "raw", "census_load_report")
     batch = population_history(census_landing, ingested_at)
     return warehouse.replace_partitions(batch, "raw", "population_loaded", "year")
 

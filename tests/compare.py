@@ -8,7 +8,7 @@ import math
 from collections import Counter
 
 
-def _norm(v):
+def normalize_value(v):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -21,7 +21,7 @@ def _norm(v):
     if isinstance(v, int):
         return float(v) if abs(v) < 2 ** 53 else v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(normalize_value(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -30,11 +30,11 @@ def _norm(v):
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return [tuple(normalize_value(x) for x in r) for r in df.collect()]
 
 
 def rows_of_duckdb(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+    return [tuple(normalize_value(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

@@ -7,7 +7,7 @@ from chargegap.plans import loads, snapshots
 from chargegap.sources.tables import read_table
 
 from . import bruteforce as bf
-from .compare import assert_same_rows, _norm
+from .compare import assert_same_rows, normalize_value
 from .conftest import data_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -18,7 +18,7 @@ def dicts(df):
 
 
 def norm(rows):
-    return [tuple(_norm(x) for x in r) for r in rows]
+    return [tuple(normalize_value(x) for x in r) for r in rows]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -142,3 +142,37 @@ def test_jobs_run_end_to_end(spark):
     root = data_dir("sf0.001")
     assert jobs.station_snapshot_load(spark, root).count() > 0
     assert jobs.geography_seed_load(spark, root).count() == 51
+
+
+def test_strict_file_load_fails_whole_and_keeps_table(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from chargegap.plans.pipeline import load_registration_file
+    from chargegap.session import new_run_folder
+    from chargegap.sources.warehouse import Warehouse
+    root = data_dir("sf0.01")
+    wh = Warehouse(spark, new_run_folder(spark, "test-wh"))
+    landing = read_table(spark, root, "registration_landing")
+    good = landing.where("file_name = 'ev_registrations_2023.csv'")
+    loaded = norm(load_registration_file(good, wh).drop("_ingested_at").collect())
+    bad = landing.where("file_name = 'ev_registrations_2023_fix.csv'")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_registration_file(bad, wh)
+    assert_same_rows(norm(wh.read("raw", "registration_loaded")
+                          .select("state", "state_name", "year", "ev_count", "vehicle_type").collect()),
+                     loaded)
+
+
+def test_load_reports_are_written(spark):
+    from chargegap.plans.pipeline import load_population_history, load_registration_history
+    from chargegap.session import new_run_folder
+    from chargegap.sources.warehouse import Warehouse
+    root = data_dir("odd")
+    wh = Warehouse(spark, new_run_folder(spark, "test-wh"))
+    load_registration_history(read_table(spark, root, "registration_landing"), wh)
+    report = {r.file_name: r.loaded for r in wh.read("raw", "registration_load_report").collect()}
+    assert report["ev_registrations_2023_fix.csv"] is False
+    load_population_history(read_table(spark, root, "census_landing"), wh)
+    census = wh.read("raw", "census_load_report").collect()
+    assert any(not r.loaded for r in census) and any(r.loaded for r in census)
