@@ -1,6 +1,6 @@
 """Command line for the scheduled runs of the pipeline.
 
-    spark-submit -m chargegap <command> [options]   (or python -m chargegap ...)
+    python -m chargegap <command> --warehouse W [options]
 
 Commands (all paths may be any Hadoop-compatible URI):
   load-stations       newest landed station snapshot -> raw station table, then build
