@@ -355,3 +355,7 @@ def registration_growth(spark: SparkSession, root: str) -> DataFrame:
 def gap_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
     return insights.gap_trend_by_state(m.get("stg_stations"), m.get("stg_registrations"))
+
+
+def connector_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return quality.connector_mix_by_state(read_table(spark, root, "station_loaded"))

@@ -139,6 +139,20 @@ def connector_token_counts(station_loaded: DataFrame) -> DataFrame:
                       F.col("token").isin(list(DC_FAST_TOKENS)).alias("dc_fast_token"))
 
 
+def connector_mix_by_state(station_loaded: DataFrame) -> DataFrame:
+    """Per state (as stored) and connector token (exact), the current stations
+    offering it and their share of the state's current stations."""
+    kept = current_station_rows(station_loaded).select("state", "ev_connector_types")
+    totals = kept.groupBy("state").agg(F.count(F.lit(1)).alias("state_stations"))
+    tokens = kept.select("state", F.explode(F.array_distinct(
+        F.filter("ev_connector_types", lambda t: t.isNotNull()))).alias("token"))
+    per = tokens.groupBy("state", "token").agg(F.count(F.lit(1)).alias("stations"))
+    j = per.join(totals, per["state"].eqNullSafe(totals["state"]), "inner").select(
+        per["state"], "token", "stations", "state_stations")
+    return j.select("state", "token", "stations",
+                    scaled_ratio("stations", "state_stations", 100, 1).alias("share_pct"))
+
+
 def approx_distinct_cities(stations: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct normalized cities per state.  Each
     state's sketch is a fixed-size buffer merged across partitions."""
