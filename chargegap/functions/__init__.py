@@ -6,7 +6,7 @@ from .expressions import (
     flag_dc_fast, decode_status, split_connectors, lenient_long, lenient_double, lenient_date,
     iso_timestamp_utc, strip_whitespace, is_plain_integer, pad_fips, region_label,
     iso_state_code, compact_number, half_up_double, blank_to_null, connectors_to_json,
-    connectors_from_json,
+    connectors_from_json, exact_mean,
 )
 
 __all__ = [
@@ -14,5 +14,5 @@ __all__ = [
     "normalize_upper", "flag_dc_fast", "decode_status", "split_connectors", "lenient_long",
     "lenient_double", "lenient_date", "iso_timestamp_utc", "strip_whitespace",
     "is_plain_integer", "pad_fips", "region_label", "iso_state_code", "compact_number",
-    "half_up_double", "blank_to_null", "connectors_to_json", "connectors_from_json",
+    "half_up_double", "blank_to_null", "connectors_to_json", "connectors_from_json", "exact_mean",
 ]

@@ -13,7 +13,7 @@ __all__ = [
     "normalize_upper", "flag_dc_fast", "decode_status", "split_connectors", "lenient_long",
     "lenient_double", "lenient_date", "iso_timestamp_utc", "strip_whitespace", "is_plain_integer",
     "pad_fips", "region_label", "iso_state_code", "compact_number", "half_up_double",
-    "blank_to_null", "connectors_to_json", "connectors_from_json",
+    "blank_to_null", "connectors_to_json", "connectors_from_json", "exact_mean",
 ]
 
 # Connector tokens that mark a DC fast charger (exact, case-sensitive match).
@@ -182,3 +182,12 @@ def connectors_to_json(c: Column | str) -> Column:
 def connectors_from_json(c: Column | str) -> Column:
     """JSON text back to a connector list; malformed text gives NULL."""
     return F.from_json(_col(c), "array<string>")
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Aggregate: the plain mean of the non-NULL values, summed exactly in
+    decimal and divided once, so the double result does not depend on the
+    order in which partitions are added up.  For values with at most 18
+    decimals (ratios rounded to a few places)."""
+    x = _col(c)
+    return F.try_divide(F.sum(x.cast("decimal(38,18)")), F.count(x)).cast("double")

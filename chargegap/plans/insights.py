@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import compact_number, iso_state_code, region_label, scaled_ratio
+from ..functions import compact_number, exact_mean, iso_state_code, region_label, scaled_ratio
 from ..operators import backward_asof, nearest_key, ordered_rank, top_n, top_n_per_group
 
 # -- export order ---------------------------------------------------------------
@@ -65,7 +65,7 @@ def overview_kpis(adoption: DataFrame, threshold: float = 50) -> DataFrame:
     return adoption.agg(
         F.coalesce(F.sum("total_stations"), F.lit(0)).cast("bigint").alias("total_stations"),
         F.coalesce(F.sum("ev_count"), F.lit(0)).cast("bigint").alias("total_ev_registrations"),
-        F.avg("stations_per_100k").alias("avg_stations_per_100k"),
+        exact_mean("stations_per_100k").alias("avg_stations_per_100k"),
         F.count_if(F.col("evs_per_station") > F.lit(threshold)).alias("states_above_threshold"))
 
 
@@ -85,7 +85,7 @@ def mean_gap_by_region(adoption: DataFrame, geography: DataFrame) -> DataFrame:
     def summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         g = df.groupBy(*keys) if keys else df.groupBy()
         return g.agg(F.count("evs_per_station").alias("states"),
-                     F.avg("evs_per_station").alias("mean_evs_per_station"))
+                     exact_mean("evs_per_station").alias("mean_evs_per_station"))
 
     regional = summary(_with_region(adoption, geography), ["region"])
     national = summary(adoption, []).select(F.lit(None).cast("string").alias("region"), "*")

@@ -107,3 +107,15 @@ def test_ratio_of_sums_regroups_sums(spark):
     df = spark.createDataFrame([("A", 1, 3), ("A", 1, 1), ("B", 0, 0)], "k string, n bigint, d bigint")
     got = {r.k: r.ratio for r in ratio_of_sums(df, ["k"], "n", "d", 100, 1).collect()}
     assert got == {"A": 50.0, "B": None}
+
+
+def test_exact_mean_is_independent_of_partitioning(spark):
+    from decimal import Decimal
+
+    from chargegap.functions import exact_mean
+    values = [round(0.01 * i * 7.31 % 97, 2) for i in range(1, 400)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    a = df.coalesce(1).agg(exact_mean("x")).first()[0]
+    b = df.repartition(7).agg(exact_mean("x")).first()[0]
+    nums = [Decimal(str(v)) for v in values if v is not None]
+    assert a == b == float(sum(nums) / len(nums))
