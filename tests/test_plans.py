@@ -51,3 +51,18 @@ def test_quality_reports_read_only_needed_columns(spark):
     from chargegap.plans import quality
     text = quality.load_summary(raw)._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<state:string,ev_level2_evse_num:bigint,ev_dc_fast_num:bigint,status_code:string>" in text
+
+
+def test_partitioned_landing_is_pruned_to_the_newest_snapshot(spark):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    (read_table(spark, data_dir(ROOT), "station_landing").write.partitionBy("snapshot_file")
+     .parquet(f"{folder}/landing"))
+    landing = spark.read.parquet(f"{folder}/landing")
+    batch = loads.station_snapshot_batch(landing)
+    batch.collect()
+    text = batch._jdf.queryExecution().executedPlan().toString()
+    # The newest date is a scalar subquery over the partition column, applied
+    # as a partition filter of the row scan.
+    assert "PartitionFilters: [(cast(gettimestamp(regexp_extract(snapshot_file" in text
+    assert "Subquery" in text
