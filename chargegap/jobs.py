@@ -96,8 +96,8 @@ def registration_load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # -- model build and export ------------------------------------------------------
 
-def model_build(spark: SparkSession, root: str) -> DataFrame:
-    return build.build_models(spark, _models(spark, root), _warehouse(spark))
+def model_build(spark: SparkSession, root: str, select: list[str] | None = None) -> DataFrame:
+    return build.build_models(spark, _models(spark, root), _warehouse(spark), select)
 
 
 def dashboard_export(spark: SparkSession, root: str) -> DataFrame:
@@ -173,8 +173,8 @@ def national_kpis(spark: SparkSession, root: str) -> DataFrame:
     return insights.national_kpis(_mart(spark, root, "adoption_vs_infrastructure"))
 
 
-def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return insights.overview_kpis(_mart(spark, root, "adoption_vs_infrastructure"))
+def overview_kpis(spark: SparkSession, root: str, threshold: float = 50) -> DataFrame:
+    return insights.overview_kpis(_mart(spark, root, "adoption_vs_infrastructure"), threshold)
 
 
 def kpi_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -212,10 +212,10 @@ def bi_state_metrics(spark: SparkSession, root: str) -> DataFrame:
     return insights.bi_state_metrics(_mart(spark, root, "stations_by_state"))
 
 
-def state_profile(spark: SparkSession, root: str) -> DataFrame:
+def state_profile(spark: SparkSession, root: str, states: list[str] | None = None) -> DataFrame:
     m = _models(spark, root)
     return insights.state_profile(m.get("stations_by_state"), m.get("station_density"),
-                                  m.get("adoption_vs_infrastructure"))
+                                  m.get("adoption_vs_infrastructure"), states)
 
 
 def open_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -228,57 +228,57 @@ def export_order_ranks(spark: SparkSession, root: str) -> DataFrame:
     return insights.export_order_ranks(named)
 
 
-def top_states(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_states(_mart(spark, root, "stations_by_state"))
+def top_states(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    return insights.top_states(_mart(spark, root, "stations_by_state"), n)
 
 
-def top_states_charger_mix(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_states_charger_mix(_mart(spark, root, "stations_by_state"))
+def top_states_charger_mix(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return insights.top_states_charger_mix(_mart(spark, root, "stations_by_state"), n)
 
 
-def top_states_port_mix(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_states_port_mix(_mart(spark, root, "stations_by_state"))
+def top_states_port_mix(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return insights.top_states_port_mix(_mart(spark, root, "stations_by_state"), n)
 
 
-def top_cities(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_cities(_mart(spark, root, "stations_by_city"))
+def top_cities(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return insights.top_cities(_mart(spark, root, "stations_by_city"), n)
 
 
-def top_cities_per_state(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_cities_per_state(_mart(spark, root, "stations_by_city"))
+def top_cities_per_state(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    return insights.top_cities_per_state(_mart(spark, root, "stations_by_city"), n)
 
 
-def gap_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return insights.gap_ranking(_mart(spark, root, "adoption_vs_infrastructure"))
+def gap_ranking(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return insights.gap_ranking(_mart(spark, root, "adoption_vs_infrastructure"), n)
 
 
-def dc_fast_penetration(spark: SparkSession, root: str) -> DataFrame:
-    return insights.dc_fast_penetration(_mart(spark, root, "stations_by_state"))
+def dc_fast_penetration(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return insights.dc_fast_penetration(_mart(spark, root, "stations_by_state"), n)
 
 
-def l2_ports_per_station(spark: SparkSession, root: str) -> DataFrame:
-    return insights.l2_ports_per_station(_mart(spark, root, "stations_by_state"))
+def l2_ports_per_station(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return insights.l2_ports_per_station(_mart(spark, root, "stations_by_state"), n)
 
 
 def region_ranking(spark: SparkSession, root: str) -> DataFrame:
     return insights.region_ranking(_mart(spark, root, "stations_by_region"))
 
 
-def growth_until(spark: SparkSession, root: str) -> DataFrame:
-    return insights.growth_until(_mart(spark, root, "stations_over_time"), GROWTH_UNTIL_YEAR)
+def growth_until(spark: SparkSession, root: str, year: int = GROWTH_UNTIL_YEAR) -> DataFrame:
+    return insights.growth_until(_mart(spark, root, "stations_over_time"), year)
 
 
 def yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     return insights.yoy_growth(_mart(spark, root, "stations_over_time"))
 
 
-def nearest_year(spark: SparkSession, root: str) -> DataFrame:
-    return insights.nearest_year(insights.year_targets(spark),
+def nearest_year(spark: SparkSession, root: str, first: int = 1995, last: int = 2030) -> DataFrame:
+    return insights.nearest_year(insights.year_targets(spark, first, last),
                                  _mart(spark, root, "stations_over_time"))
 
 
-def total_as_of(spark: SparkSession, root: str) -> DataFrame:
-    return insights.total_as_of(insights.year_targets(spark),
+def total_as_of(spark: SparkSession, root: str, first: int = 1995, last: int = 2030) -> DataFrame:
+    return insights.total_as_of(insights.year_targets(spark, first, last),
                                 _mart(spark, root, "stations_over_time"))
 
 
@@ -330,8 +330,9 @@ def approx_distinct_cities(spark: SparkSession, root: str) -> DataFrame:
 
 # -- snapshots ---------------------------------------------------------------------------------
 
-def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.snapshot_diff(read_table(spark, root, "station_landing"))
+def snapshot_diff(spark: SparkSession, root: str, new_file: str | None = None,
+                  old_file: str | None = None) -> DataFrame:
+    return snapshots.snapshot_diff(read_table(spark, root, "station_landing"), new_file, old_file)
 
 
 def snapshot_churn_by_state(spark: SparkSession, root: str) -> DataFrame:
