@@ -176,3 +176,24 @@ def test_load_reports_are_written(spark):
     load_population_history(read_table(spark, root, "census_landing"), wh)
     census = wh.read("raw", "census_load_report").collect()
     assert any(not r.loaded for r in census) and any(r.loaded for r in census)
+
+
+def test_typing_does_not_depend_on_session_time_zone(spark):
+    root = data_dir("odd")
+    landing = read_table(spark, root, "station_landing")
+    checks = read_table(spark, root, "source_checks")
+    stations = read_table(spark, root, "station_loaded")
+
+    def run():
+        a = norm(loads.station_snapshot_batch(landing).drop("_ingested_at").collect())
+        b = norm(loads.freshness_gate(checks, stations).collect())
+        return a, b
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(other[0], utc[0])
+    assert_same_rows(other[1], utc[1])
