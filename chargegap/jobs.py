@@ -360,3 +360,7 @@ def gap_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def connector_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
     return quality.connector_mix_by_state(read_table(spark, root, "station_loaded"))
+
+
+def station_closures(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.station_closures(read_table(spark, root, "station_landing"))

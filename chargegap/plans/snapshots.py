@@ -83,3 +83,20 @@ def stations_by_snapshot(landing: DataFrame) -> DataFrame:
     return per_id.groupBy("snapshot_date", "state").agg(
         F.count(F.lit(1)).alias("stations"), F.count_if("is_open").alias("open_stations"),
         F.count_if("is_dc").alias("dc_fast_stations"))
+
+
+def station_closures(landing: DataFrame) -> DataFrame:
+    """Stations that disappear for good: per snapshot date and state, the ids
+    seen for the last time in the snapshot before it (and in none of the later
+    ones).  Ids still present in the newest snapshot are open."""
+    scoped = filter_source_scope(landing).where(F.trim(F.col("id")) != "")
+    files = _files_by_date(landing)
+    seen = (scoped.join(files, "snapshot_file", "inner")
+            .groupBy(F.trim("id").alias("sid"))
+            .agg(F.max(F.struct("_seq", "state")).alias("last")))
+    newest = files.select(F.max("_seq")).scalar()
+    gone = seen.where(F.col("last._seq") < newest).select(
+        (F.col("last._seq") + 1).alias("_seq"), F.col("last.state").alias("state"))
+    dates = files.select("_seq", "snapshot_date").distinct()
+    return (gone.groupBy("_seq", "state").agg(F.count(F.lit(1)).alias("closed_stations"))
+            .join(dates, "_seq", "inner").select("snapshot_date", "state", "closed_stations"))

@@ -197,3 +197,20 @@ def test_typing_does_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_rows(other[0], utc[0])
     assert_same_rows(other[1], utc[1])
+
+
+def test_station_closures_on_made_up_snapshots(spark):
+    from chargegap.sources.schemas import STATION_LANDING, STATION_TEXT_COLUMNS
+    days = {"s_20260101.csv": ["1", "2", "3", "4"], "s_20260102.csv": ["1", "3"],
+            "s_20260103.csv": ["1", "4"]}
+    rows = []
+    for f, ids in days.items():
+        for i in ids:
+            rec = {c: None for c in STATION_TEXT_COLUMNS}
+            rec.update(id=f" {i}", state="AB" if i != "3" else "CD", fuel_type_code="ELEC", country="US")
+            rows.append((f, None, *[rec[c] for c in STATION_TEXT_COLUMNS]))
+    landing = spark.createDataFrame(rows, STATION_LANDING)
+    got = sorted((str(r.snapshot_date), r.state, r.closed_stations)
+                 for r in snapshots.station_closures(landing).collect())
+    # 2 is last seen on day 1, 3 on day 2; 4 comes back on day 3, so it is open.
+    assert got == [("2026-01-02", "AB", 1), ("2026-01-03", "CD", 1)]
