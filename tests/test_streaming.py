@@ -82,3 +82,15 @@ def test_refresh_from_csv_files(spark):
         assert got == [1, 2]
     assert set(refresh().columns) >= {"station_id", "ev_connector_types"}
     assert len(STATION_TEXT_COLUMNS) == 16
+
+
+def test_refresh_with_nothing_landed_gives_an_empty_table(spark):
+    import tempfile
+    root = data_dir("sf0.001")
+    run = new_run_folder(spark, "test-refresh-empty")
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = refresh_on_arrival(spark, land, f"{run}/wh", f"{run}/_stream",
+                             read_table(spark, root, "registration_loaded"),
+                             read_table(spark, root, "population_loaded"),
+                             read_table(spark, root, "state_geography"), landing_format="csv")
+    assert out.count() == 0
