@@ -110,11 +110,8 @@ def export_readback(spark: SparkSession, marts: dict[str, DataFrame], out_dir: s
             results.append(spark.createDataFrame(
                 [(dataset, None, False)], "dataset string, records bigint, matches boolean"))
             continue
-        if dataset == "kpis":
-            exp = expected.select(F.lit(1).alias("_pos"), "*")
-        else:
-            w = Window.orderBy(*export_order(dataset))
-            exp = expected.select(F.row_number().over(w).alias("_pos"), "*")
+        order = export_order(dataset) if dataset != "kpis" else [F.lit(1)]
+        exp = expected.select(F.row_number().over(Window.orderBy(*order)).alias("_pos"), "*")
         cols = expected.columns
         same = F.lit(True)
         for c in cols:

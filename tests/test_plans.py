@@ -66,3 +66,14 @@ def test_partitioned_landing_is_pruned_to_the_newest_snapshot(spark):
     # as a partition filter of the row scan.
     assert "PartitionFilters: [(cast(gettimestamp(regexp_extract(snapshot_file" in text
     assert "Subquery" in text
+
+
+def test_no_job_pairs_all_rows(spark):
+    root = data_dir(ROOT)
+    names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+             and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__]
+    for name in names:
+        df = getattr(jobs, name)(spark, root)
+        df.collect()
+        text = plan(df)
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
