@@ -77,3 +77,14 @@ def test_no_job_pairs_all_rows(spark):
         df.collect()
         text = plan(df)
         assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
+
+
+def test_top_n_limits_before_the_final_sort(spark):
+    root = data_dir(ROOT)
+    top = jobs.top_cities(spark, root)
+    top.collect()
+    assert "TakeOrderedAndProject(limit=20" in plan(top)
+    per_state = jobs.top_cities_per_state(spark, root)
+    per_state.collect()
+    text = plan(per_state)
+    assert "WindowGroupLimit" in text and "Partial" in text
