@@ -133,8 +133,8 @@ def registration_history(landing: DataFrame, ingested_at: _dt.datetime | None =
         "file_name", "_landed",
         strip_whitespace("state").alias("state"),
         strip_whitespace("state_name").alias("state_name"),
-        strip_whitespace("year").cast("int").alias("year"),
-        strip_whitespace("ev_count").cast("bigint").alias("ev_count"),
+        strip_whitespace("year").try_cast("int").alias("year"),
+        strip_whitespace("ev_count").try_cast("bigint").alias("ev_count"),
         strip_whitespace("vehicle_type").alias("vehicle_type"))
     file_years = rows.groupBy("year", "file_name").agg(F.max("_landed").alias("_landed"))
     w = Window.partitionBy("year").orderBy(F.col("_landed").desc(), F.col("file_name").desc())
@@ -221,7 +221,7 @@ def population_history(census_landing: DataFrame, ingested_at: _dt.datetime | No
             .where(~F.col("state_text").isin(list(excluded_fips)) | F.col("state_text").isNull()))
     return kept.select(pad_fips("state_text").alias("state_fips"), F.col("name").alias("state_name"),
                        F.col("vintage_year").cast("int").alias("year"),
-                       F.col("population_text").cast("bigint").alias("population"),
+                       F.col("population_text").try_cast("bigint").alias("population"),
                        ntz_literal(ingested_at or utc_now()).alias("_ingested_at"))
 
 
