@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--select", nargs="*", help="models to rebuild (default: all)")
     p.add_argument("--out", help="export folder")
     p.add_argument("--publish", help="published folder, replaced only when the export changed")
+    p.add_argument("--array-files", help="also write one JSON array file per dataset to this new folder")
     p.add_argument("--checkpoint", help="stream checkpoint folder for refresh")
     a = p.parse_args(argv)
 
@@ -65,6 +66,8 @@ def main(argv: list[str] | None = None) -> None:
         marts = {n: m.get(n) for n in build.MART_MODELS}
         marts["national_kpis"] = insights.national_kpis(marts["adoption_vs_infrastructure"])
         export.dashboard_export(marts, a.out)
+        if a.array_files:
+            export.write_array_files(spark, marts, a.array_files)
         if a.publish:
             export.publish_if_changed(spark, a.out, a.publish).show(truncate=False)
     elif a.command == "refresh":

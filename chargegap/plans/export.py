@@ -74,6 +74,39 @@ def dashboard_export(marts: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return out
 
 
+def _array_document(dataset: str, df: DataFrame) -> DataFrame:
+    """One row holding the dataset as a JSON array (an object for the KPIs), in
+    export order, NULL fields kept.  Built in one task from export-sized rows."""
+    record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    if dataset == "kpis":
+        return df.select(record.alias("value"))
+    pos = F.row_number().over(Window.orderBy(*export_order(dataset)))
+    items = df.select(F.struct(pos.alias("pos"), record.alias("json")).alias("item"))
+    listed = items.agg(F.array_sort(F.collect_list("item")).alias("items"))
+    body = F.concat_ws(",\n", F.transform("items", lambda x: x["json"]))
+    return listed.select(F.concat(F.lit("[\n"), body, F.lit("\n]")).alias("value"))
+
+
+def write_array_files(spark: SparkSession, marts: dict[str, DataFrame], out_dir: str) -> None:
+    """Write each dataset as one ``<dataset>.json`` file holding a JSON array (the
+    KPIs as one object), the layout a static dashboard fetches directly."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    first = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{next(iter(DATASETS))}.json")
+    if first.getFileSystem(conf).exists(first):
+        raise FileExistsError(f"{out_dir} already holds an export; array files go to a new folder")
+    for dataset, model in DATASETS.items():
+        staging = f"{out_dir.rstrip('/')}/_staging_{dataset}"
+        doc = _array_document(dataset, normalize_export(marts[model]))
+        doc.coalesce(1).write.mode("overwrite").text(staging)
+        src_dir = jvm.org.apache.hadoop.fs.Path(staging)
+        fs = src_dir.getFileSystem(conf)
+        part = [st.getPath() for st in fs.listStatus(src_dir) if st.getPath().getName().startswith("part-")][0]
+        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{dataset}.json")
+        fs.rename(part, target)
+        fs.delete(src_dir, True)  # the staging folder was made by this call
+
+
 def written_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """(dataset, records) counted from the exported files themselves."""
     out = None

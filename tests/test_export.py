@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from chargegap.plans import build, export, insights
@@ -67,3 +69,23 @@ def test_publish_only_when_changed(spark):
     changes = export.publish_if_changed(spark, out2, published).collect()
     assert {(r.dataset, r.change) for r in changes} == {("stations_by_region", "removed")}
     assert len(changes) == 1
+
+
+def test_array_files_hold_the_same_records_in_order(spark):
+    import os
+    marts = built_marts(spark, "odd")
+    lines_dir = new_run_folder(spark, "test-export")
+    export.dashboard_export(marts, lines_dir)
+    array_dir = new_run_folder(spark, "test-export-array")
+    export.write_array_files(spark, marts, array_dir)
+    for dataset in export.DATASETS:
+        path = f"{array_dir}/{dataset}.json".replace("file:", "")
+        assert os.path.isfile(path), dataset
+        with open(path, encoding="utf-8") as f:
+            doc = json.load(f)
+        lines = [json.loads(r.value) for r in
+                 spark.read.text(export.dataset_path(lines_dir, dataset)).coalesce(1).collect()]
+        assert (doc if isinstance(doc, list) else [doc]) == lines, dataset
+    assert not any(name.startswith("_staging") for name in os.listdir(array_dir.replace("file:", "")))
+    with pytest.raises(FileExistsError):
+        export.write_array_files(spark, marts, array_dir)
