@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import argparse
 
-from .plans import build, export, insights, pipeline
+from .plans import build, export, insights, loaders
 from .plans.models import Models
 from .session import build_session
 from .sources.landing import read_census_json, read_registration_csv, read_station_csv
@@ -51,13 +51,13 @@ def main(argv: list[str] | None = None) -> None:
     wh = Warehouse(spark, a.warehouse)
     wh.create_layers()
     if a.command == "load-stations":
-        pipeline.load_station_snapshot(spark, read_station_csv(spark, a.landing), wh)
+        loaders.load_station_snapshot(spark, read_station_csv(spark, a.landing), wh)
         if a.geography:
             build.build_models(spark, _models(wh, a.geography, a.as_of_year), wh).show()
     elif a.command == "load-registrations":
-        pipeline.load_registration_history(read_registration_csv(spark, a.landing), wh)
+        loaders.load_registration_history(read_registration_csv(spark, a.landing), wh)
     elif a.command == "load-population":
-        pipeline.load_population_history(read_census_json(spark, a.landing, a.vintage_year), wh)
+        loaders.load_population_history(read_census_json(spark, a.landing, a.vintage_year), wh)
     elif a.command == "build":
         build.build_models(spark, _models(wh, a.geography, a.as_of_year), wh, a.select).show()
     elif a.command == "export":

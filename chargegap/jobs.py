@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import build, export, insights, loads, marts, pipeline, quality, snapshots
+from .plans import build, export, insights, loaders, loads, marts, quality, snapshots
 from .plans.models import Models
 from .session import new_run_folder
 from .sources.tables import read_table
@@ -59,24 +59,24 @@ def _all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def station_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the newest landed snapshot into a fresh warehouse, then build."""
-    return pipeline.load_station_snapshot(
+    return loaders.load_station_snapshot(
         spark, read_table(spark, root, "station_landing"), _warehouse(spark),
         read_table(spark, root, "registration_loaded"), read_table(spark, root, "population_loaded"),
         read_table(spark, root, "state_geography"), as_of_year=AS_OF_YEAR)
 
 
 def registration_history_load(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.load_registration_history(read_table(spark, root, "registration_landing"),
+    return loaders.load_registration_history(read_table(spark, root, "registration_landing"),
                                               _warehouse(spark))
 
 
 def population_vintage_load(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.load_population_history(read_table(spark, root, "census_landing"),
+    return loaders.load_population_history(read_table(spark, root, "census_landing"),
                                             _warehouse(spark))
 
 
 def geography_seed_load(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.load_geography(read_table(spark, root, "state_geography"), _warehouse(spark))
+    return loaders.load_geography(read_table(spark, root, "state_geography"), _warehouse(spark))
 
 
 def station_freshness_gate(spark: SparkSession, root: str) -> DataFrame:

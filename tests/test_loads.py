@@ -110,7 +110,7 @@ def test_snapshot_diff_between_named_files_is_symmetric(spark):
 
 
 def test_station_snapshot_load_refuses_empty_batch(spark):
-    from chargegap.plans.pipeline import EmptyBatchError, load_station_snapshot
+    from chargegap.plans.loaders import EmptyBatchError, load_station_snapshot
     from chargegap.session import new_run_folder
     from chargegap.sources.warehouse import Warehouse
     root = data_dir("sf0.001")
@@ -124,7 +124,7 @@ def test_station_snapshot_load_refuses_empty_batch(spark):
 
 
 def test_registration_load_is_idempotent_and_keeps_other_years(spark):
-    from chargegap.plans.pipeline import load_registration_history
+    from chargegap.plans.loaders import load_registration_history
     from chargegap.session import new_run_folder
     from chargegap.sources.warehouse import Warehouse
     root = data_dir("sf0.01")
@@ -148,7 +148,7 @@ def test_strict_file_load_fails_whole_and_keeps_table(spark):
     from pyspark.errors import PySparkException
     from py4j.protocol import Py4JJavaError
 
-    from chargegap.plans.pipeline import load_registration_file
+    from chargegap.plans.loaders import load_registration_file
     from chargegap.session import new_run_folder
     from chargegap.sources.warehouse import Warehouse
     root = data_dir("sf0.01")
@@ -165,7 +165,7 @@ def test_strict_file_load_fails_whole_and_keeps_table(spark):
 
 
 def test_load_reports_are_written(spark):
-    from chargegap.plans.pipeline import load_population_history, load_registration_history
+    from chargegap.plans.loaders import load_population_history, load_registration_history
     from chargegap.session import new_run_folder
     from chargegap.sources.warehouse import Warehouse
     root = data_dir("odd")
