@@ -30,7 +30,7 @@ REGION_LABELS = {"NE": "Northeast", "SE": "Southeast", "MW": "Midwest", "SW": "S
 _NUMERAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _PLAIN_INTEGER = r"^[+-]?\d+$"
 # ISO date-time: date, 'T' or space, time with optional fraction, optional zone.
-_ISO_TS = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}:?\d{2})?\s*$"
+_ISO_TS = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}(:?\d{2})?)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -121,7 +121,7 @@ def iso_timestamp_utc(text: Column | str) -> Column:
     zone = F.regexp_extract(c, _ISO_TS, 4)
     digits = F.regexp_replace(zone, r"[^0-9]", "")
     minutes = (F.substring(digits, 1, 2).try_cast("int") * 60
-               + F.substring(digits, 3, 2).try_cast("int"))
+               + F.coalesce(F.substring(digits, 3, 2).try_cast("int"), F.lit(0)))
     signed = F.when(zone.startswith("-"), -minutes).when(zone.startswith("+"), minutes).otherwise(0)
     ts = local.try_cast("timestamp_ntz")
     return F.when(ok, F.timestamp_add("MINUTE", -signed, ts))

@@ -13,4 +13,4 @@ SELECT snapshot_file, id, 'ev_dc_fast_num' AS field, ev_dc_fast_count AS value F
 UNION ALL
 SELECT snapshot_file, id, 'open_date' AS field, open_date AS value FROM (SELECT * FROM station_landing WHERE fuel_type_code = 'ELEC' AND country = 'US') WHERE open_date IS NOT NULL AND trim(open_date) <> '' AND (coalesce(CASE WHEN regexp_full_match(trim(open_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(trim(open_date), '%Y-%m-%d')::DATE END, CASE WHEN regexp_full_match(trim(open_date), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(trim(open_date), '%m/%d/%Y')::DATE END)) IS NULL
 UNION ALL
-SELECT snapshot_file, id, 'updated_at' AS field, updated_at AS value FROM (SELECT * FROM station_landing WHERE fuel_type_code = 'ELEC' AND country = 'US') WHERE updated_at IS NOT NULL AND trim(updated_at) <> '' AND (CASE WHEN regexp_full_match(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*') THEN TRY_CAST(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*', 1) || ' ' || regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*', 2) AS TIMESTAMP) - to_minutes(CAST(CASE WHEN starts_with(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*', 4), '-') THEN -(TRY_CAST(substr(regexp_replace(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*', 4), '[^0-9]', '', 'g'), 1, 2) AS INTEGER) * 60 + TRY_CAST(substr(regexp_replace(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*', 4), '[^0-9]', '', 'g'), 3, 2) AS INTEGER)) WHEN starts_with(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*', 4), '+') THEN (TRY_CAST(substr(regexp_replace(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*', 4), '[^0-9]', '', 'g'), 1, 2) AS INTEGER) * 60 + TRY_CAST(substr(regexp_replace(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}:?[0-9]{2})?\s*', 4), '[^0-9]', '', 'g'), 3, 2) AS INTEGER)) ELSE 0 END AS BIGINT)) END) IS NULL
+SELECT snapshot_file, id, 'updated_at' AS field, updated_at AS value FROM (SELECT * FROM station_landing WHERE fuel_type_code = 'ELEC' AND country = 'US') WHERE updated_at IS NOT NULL AND trim(updated_at) <> '' AND (CASE WHEN regexp_full_match(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*') THEN TRY_CAST(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*', 1) || ' ' || regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*', 2) AS TIMESTAMP) - to_minutes(CAST(CASE WHEN starts_with(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*', 4), '-') THEN -(TRY_CAST(substr(regexp_replace(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*', 4), '[^0-9]', '', 'g'), 1, 2) AS INTEGER) * 60 + coalesce(TRY_CAST(substr(regexp_replace(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*', 4), '[^0-9]', '', 'g'), 3, 2) AS INTEGER), 0)) WHEN starts_with(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*', 4), '+') THEN (TRY_CAST(substr(regexp_replace(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*', 4), '[^0-9]', '', 'g'), 1, 2) AS INTEGER) * 60 + coalesce(TRY_CAST(substr(regexp_replace(regexp_extract(updated_at, '\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*', 4), '[^0-9]', '', 'g'), 3, 2) AS INTEGER), 0)) ELSE 0 END AS BIGINT)) END) IS NULL

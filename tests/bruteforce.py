@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 NUMERAL = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
 PLAIN_INT = re.compile(r"^[+-]?\d+$")
-ISO_TS = re.compile(r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?\s*$")
+ISO_TS = re.compile(r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?\s*$")
 WS = " \t\n\r\f\v"
 DC_TOKENS = {"CCS", "CHADEMO", "TESLA", "J3400"}
 
@@ -59,7 +59,7 @@ def to_utc(text):
     if zone and zone != "Z":
         sign = -1 if zone[0] == "-" else 1
         digits = zone[1:].replace(":", "")
-        base -= sign * dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:]))
+        base -= sign * dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:] or 0))
     return base
 
 

@@ -46,11 +46,13 @@ def test_lenient_date_two_formats(spark):
 
 def test_iso_timestamp_to_utc(spark):
     values = ["2023-08-16 00:33:51", "2019-03-17T23:34:15Z", "2025-01-20T16:19:12-05:00",
-              "2026-01-31T02:01:52+00:00", "2024-01-01T00:00:00+0530", "2024-01-01", "", "soon", None]
+              "2026-01-31T02:01:52+00:00", "2024-01-01T00:00:00+0530", "2024-01-01", "", "soon", None,
+              "2024-01-01T00:00:00-03", "2024-01-01 12:00:00.250Z"]
     assert one_col(spark, values, iso_timestamp_utc) == [
         dt.datetime(2023, 8, 16, 0, 33, 51), dt.datetime(2019, 3, 17, 23, 34, 15),
         dt.datetime(2025, 1, 20, 21, 19, 12), dt.datetime(2026, 1, 31, 2, 1, 52),
-        dt.datetime(2023, 12, 31, 18, 30), None, None, None, None]
+        dt.datetime(2023, 12, 31, 18, 30), None, None, None, None,
+        dt.datetime(2024, 1, 1, 3, 0), dt.datetime(2024, 1, 1, 12, 0, 0, 250000)]
 
 
 def test_split_connectors_on_whitespace_runs(spark):
