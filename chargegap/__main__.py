@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import argparse
 
-from .plans import build, export, insights, loaders
+from pyspark.sql import functions as F
+
+from .plans import build, export, insights, loaders, loads
 from .plans.models import Models
 from .session import build_session
 from .sources.landing import read_census_json, read_registration_csv, read_station_csv
@@ -30,6 +32,14 @@ def _models(wh: Warehouse, geography: str, as_of_year: int | None) -> Models:
                   as_of_year=as_of_year)
 
 
+def _source_has_update(spark, wh: Warehouse, status_path: str) -> bool:
+    """Run the freshness gate on one saved status response."""
+    text = spark.read.text(status_path, wholetext=True)
+    checks = text.select(F.localtimestamp().cast("timestamp_ntz").alias("checked_at"),
+                         F.lit(200).alias("http_status"), F.col("value").alias("body"))
+    return bool(loads.freshness_gate(checks, wh.read("raw", "station_loaded")).first().proceed)
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="chargegap", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -45,12 +55,17 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--publish", help="published folder, replaced only when the export changed")
     p.add_argument("--array-files", help="also write one JSON array file per dataset to this new folder")
     p.add_argument("--checkpoint", help="stream checkpoint folder for refresh")
+    p.add_argument("--source-status", help="saved response of the station source's status check; "
+                   "load-stations runs only when it reports an update newer than the last load")
     a = p.parse_args(argv)
 
     spark = build_session("chargegap")
     wh = Warehouse(spark, a.warehouse)
     wh.create_layers()
     if a.command == "load-stations":
+        if a.source_status and not _source_has_update(spark, wh, a.source_status):
+            print("station source has no update newer than the last load; nothing to do")
+            return
         loaders.load_station_snapshot(spark, read_station_csv(spark, a.landing), wh)
         if a.geography:
             build.build_models(spark, _models(wh, a.geography, a.as_of_year), wh).show()

@@ -46,3 +46,23 @@ def test_pipeline_from_landed_files(spark):
     assert wh.read("analytics", "stations_by_region").count() == 5
     kpis = json.loads(spark.read.text(f"{pub}/kpis.json").first().value)
     assert kpis["total_stations"] == wh.read("raw", "station_loaded").select("station_id").distinct().count()
+
+
+def test_load_stations_skips_when_the_source_has_no_update(spark, capsys):
+    root = data_dir("sf0.001")
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stations = pd.read_parquet(os.path.join(root, "station_landing.parquet"))
+    name, part = next(iter(stations.groupby("snapshot_file")))
+    part.drop(columns=["snapshot_file", "landed_at"]).to_csv(f"{land}/{name}", index=False)
+    wh_root = new_run_folder(spark, "test-cli")
+    status = os.path.join(land, "..", os.path.basename(land) + "-status.json")
+    # Made-up status responses of the station source.
+    with open(status, "w") as f:
+        f.write('{"last_updated": "2999-01-01T00:00:00Z"}')
+    main(["load-stations", "--warehouse", wh_root, "--landing", land, "--source-status", status])
+    n = Warehouse(spark, wh_root).read("raw", "station_loaded").count()
+    assert n > 0
+    with open(status, "w") as f:
+        f.write('{"last_updated": "2001-01-01T00:00:00Z"}')
+    main(["load-stations", "--warehouse", wh_root, "--landing", land, "--source-status", status])
+    assert "nothing to do" in capsys.readouterr().out
