@@ -15,6 +15,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Dimension tables are tiny; anything bigger than this must shuffle.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # Target size of a shuffle partition after adaptive coalescing, and of a
+    # scan split; the one station-grain shuffle (deduplication) should be given
+    # enough partitions (spark.sql.shuffle.partitions) that each holds about this.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
 }
