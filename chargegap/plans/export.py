@@ -43,10 +43,10 @@ def normalize_export(df: DataFrame) -> DataFrame:
 
 
 def _ordered(dataset: str, df: DataFrame) -> DataFrame:
-    """One partition in export order.  The repartition keeps the upstream stage
-    parallel; only the export-sized result meets in one task."""
-    single = df.repartition(1)
-    return single.sortWithinPartitions(*export_order(dataset)) if dataset != "kpis" else single
+    """The dataset in export order.  A global sort range-partitions the rows, so
+    part file i holds the i-th range and the files, read in name order, give the
+    export order; no task sees the whole dataset."""
+    return df.orderBy(*export_order(dataset)) if dataset != "kpis" else df
 
 
 def dataset_path(out_dir: str, dataset: str) -> str:
@@ -122,11 +122,27 @@ def read_exported(spark: SparkSession, out_dir: str, dataset: str, schema: Struc
     return spark.read.schema(schema).json(dataset_path(out_dir, dataset))
 
 
+def exported_lines(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
+    """The exported records as text with their 1-based position in the export:
+    files in name order, lines in file order.  Each file is read whole by one
+    task (a file is one range of the sorted export); the file offsets come from a
+    window over the small per-file count table."""
+    files = spark.read.text(dataset_path(out_dir, dataset), wholetext=True).select(
+        F.col("_metadata.file_name").alias("_file"),
+        F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("_lines"))
+    lines = (files.select("_file", F.posexplode("_lines").alias("_line", "value"))
+             .where(F.col("value") != ""))
+    per_file = lines.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return lines.join(offsets, "_file", "inner").select(
+        (F.col("_off") + F.col("_line") + 1).alias("_pos"), "value")
+
+
 def _read_lines(spark: SparkSession, out_dir: str, dataset: str, schema: StructType) -> DataFrame:
-    """The exported records with their 1-based position in the file."""
-    text = spark.read.text(dataset_path(out_dir, dataset)).coalesce(1)
-    pos = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
-    parsed = text.select(pos.alias("_pos"), F.from_json("value", schema).alias("r"))
+    """The exported records parsed with an explicit schema, with their position."""
+    parsed = exported_lines(spark, out_dir, dataset).select(
+        "_pos", F.from_json("value", schema).alias("r"))
     return parsed.select("_pos", "r.*")
 
 
@@ -191,7 +207,8 @@ def publish_if_changed(spark: SparkSession, new_dir: str, published_dir: str) ->
     if changes.isEmpty():
         return changes
     for dataset in DATASETS:
-        # coalesce(1) on a plain scan keeps the file's line order.
-        (spark.read.text(dataset_path(new_dir, dataset)).coalesce(1)
+        # A global sort on the export position keeps the record order across
+        # the published part files.
+        (exported_lines(spark, new_dir, dataset).orderBy("_pos").select("value")
          .write.mode("overwrite").text(dataset_path(published_dir, dataset)))
     return changes

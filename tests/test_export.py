@@ -1,6 +1,7 @@
 """Export, read-back and publish-if-changed."""
 
 import json
+import os
 
 import pytest
 
@@ -38,7 +39,7 @@ def test_export_records_keep_nulls_field_order_and_dates(spark):
     marts = built_marts(spark)
     out = new_run_folder(spark, "test-export")
     export.dashboard_export(marts, out)
-    lines = [r.value for r in spark.read.text(export.dataset_path(out, "ev_density")).collect()]
+    lines = [r.value for r in export.exported_lines(spark, out, "ev_density").orderBy("_pos").collect()]
     first = json.loads(lines[0])
     assert list(first) == marts["station_density"].columns
     assert first["stations_per_100k"] is None  # NULL densities lead the descending order
@@ -84,8 +85,29 @@ def test_array_files_hold_the_same_records_in_order(spark):
         with open(path, encoding="utf-8") as f:
             doc = json.load(f)
         lines = [json.loads(r.value) for r in
-                 spark.read.text(export.dataset_path(lines_dir, dataset)).coalesce(1).collect()]
+                 export.exported_lines(spark, lines_dir, dataset).orderBy("_pos").collect()]
         assert (doc if isinstance(doc, list) else [doc]) == lines, dataset
     assert not any(name.startswith("_staging") for name in os.listdir(array_dir.replace("file:", "")))
     with pytest.raises(FileExistsError):
         export.write_array_files(spark, marts, array_dir)
+
+
+def test_export_order_survives_many_part_files(spark):
+    # Sixteen shuffle partitions without coalescing give many ordered part files.
+    marts = built_marts(spark, "sf0.01")
+    out = new_run_folder(spark, "test-export")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export.dashboard_export(marts, out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    files = [f for f in os.listdir(export.dataset_path(out, "stations_by_city").replace("file:", ""))
+             if f.startswith("part-")]
+    assert len(files) > 1
+    got = {r.dataset: r.matches for r in export.export_readback(spark, marts, out).collect()}
+    assert all(got.values()), got
+    published = new_run_folder(spark, "test-published")
+    export.publish_if_changed(spark, out, published)
+    again = {r.dataset: r.matches for r in export.export_readback(spark, marts, published).collect()}
+    assert all(again.values()), again
