@@ -34,9 +34,15 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
-        """True when the table has been written completely (its success marker)."""
-        fs, marker = self._fs_path(self.path(layer, name) + "/_SUCCESS")
-        return bool(fs.exists(marker))
+        """True when the table has been written: its success marker, or (where
+        markers are turned off) any data file in its folder."""
+        fs, folder = self._fs_path(self.path(layer, name))
+        if not fs.exists(folder):
+            return False
+        if fs.exists(self._fs_path(self.path(layer, name) + "/_SUCCESS")[1]):
+            return True
+        return any(not st.getPath().getName().startswith(("_", "."))
+                   for st in fs.listStatus(folder))
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -52,8 +58,9 @@ class Warehouse:
         missing = [(n, s) for n, s in RAW_TABLES.items() if not self.exists("raw", n)]
 
         def create(item) -> None:
+            # "ignore" never touches a folder that already exists.
             name, schema = item
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(
                 self.path("raw", name))
 
         with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:

@@ -214,3 +214,15 @@ def test_station_closures_on_made_up_snapshots(spark):
                  for r in snapshots.station_closures(landing).collect())
     # 2 is last seen on day 1, 3 on day 2; 4 comes back on day 3, so it is open.
     assert got == [("2026-01-02", "AB", 1), ("2026-01-03", "CD", 1)]
+
+
+def test_create_layers_keeps_existing_tables(spark):
+    from chargegap.session import new_run_folder
+    from chargegap.sources.warehouse import Warehouse
+    wh = Warehouse(spark, new_run_folder(spark, "test-wh"))
+    stations = read_table(spark, data_dir("sf0.001"), "station_loaded")
+    wh.replace(stations, "raw", "station_loaded")
+    wh.create_layers()
+    wh.create_layers()
+    assert wh.read("raw", "station_loaded").count() == stations.count()
+    assert wh.exists("raw", "registration_loaded") and wh.read("raw", "registration_loaded").count() == 0
