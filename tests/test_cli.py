@@ -66,3 +66,19 @@ def test_load_stations_skips_when_the_source_has_no_update(spark, capsys):
         f.write('{"last_updated": "2001-01-01T00:00:00Z"}')
     main(["load-stations", "--warehouse", wh_root, "--landing", land, "--source-status", status])
     assert "nothing to do" in capsys.readouterr().out
+
+
+def test_refresh_command_applies_landed_csv_snapshots(spark):
+    root = data_dir("sf0.001")
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh_root = new_run_folder(spark, "test-cli-refresh")
+    geo = os.path.join(root, "state_geography.parquet")
+    # Made-up snapshot file with two electric US stations and one other fuel.
+    with open(f"{land}/stations_20260301.csv", "w") as f:
+        f.write("id,state,fuel_type_code,country,status_code,ev_connector_types\n"
+                "1,AB,ELEC,US,E,CCS\n2,AB,ELEC,US,P,J1772\n3,CD,LPG,US,E,\n")
+    main(["refresh", "--warehouse", wh_root, "--landing", land, "--geography", geo,
+          "--checkpoint", f"{wh_root}/_stream", "--as-of-year", "2026"])
+    wh = Warehouse(spark, wh_root)
+    assert sorted(r.station_id for r in wh.read("raw", "station_loaded").collect()) == [1, 2]
+    assert wh.read("analytics", "stations_by_state").count() == 1
