@@ -111,3 +111,13 @@ def test_export_order_survives_many_part_files(spark):
     export.publish_if_changed(spark, out, published)
     again = {r.dataset: r.matches for r in export.export_readback(spark, marts, published).collect()}
     assert all(again.values()), again
+
+
+def test_read_exported_with_explicit_schema(spark):
+    marts = built_marts(spark, "sf0.001")
+    out = new_run_folder(spark, "test-export")
+    export.dashboard_export(marts, out)
+    schema = export.normalize_export(marts["stations_by_region"]).schema
+    back = export.read_exported(spark, out, "stations_by_region", schema)
+    assert back.schema == schema
+    assert back.count() == marts["stations_by_region"].count()

@@ -226,3 +226,12 @@ def test_create_layers_keeps_existing_tables(spark):
     wh.create_layers()
     assert wh.read("raw", "station_loaded").count() == stations.count()
     assert wh.exists("raw", "registration_loaded") and wh.read("raw", "registration_loaded").count() == 0
+
+
+def test_stamp_ingested_at_is_one_value(spark):
+    import datetime as dt
+    df = read_table(spark, data_dir("sf0.001"), "registration_landing")
+    at = dt.datetime(2026, 3, 7, 2, 15, 37, 123456)
+    stamped = loads.stamp_ingested_at(df, at)
+    assert [r[0] for r in stamped.select("_ingested_at").distinct().collect()] == [at]
+    assert dict(stamped.dtypes)["_ingested_at"] == "timestamp_ntz"
