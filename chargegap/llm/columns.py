@@ -29,6 +29,19 @@ def key128(*cols: Column) -> Column:
     return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit(1), *cols).alias("b"))
 
 
+# Rows that one task sorts at a time; the number of pieces follows the size of the input.
+PIECE_ROWS = 50_000
+
+
+def pieces_for(rows: int) -> int:
+    return max(1, -(-rows // PIECE_ROWS))
+
+
+def piece(mixed: str, pieces: int) -> Column:
+    """The 64-bit hash ``mixed`` scaled to a number below ``pieces``; it rises with the hash."""
+    return F.shiftright((F.shiftright(mixed, 33) + (1 << 30)) * pieces, 31)
+
+
 def ranked(df: DataFrame, name: str, bucket: Column, order: Sequence[Column],
            within: Sequence[str] = (), size: Column | None = None) -> DataFrame:
     """Add the sum of ``size`` over all rows before this one (default: their number, so

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from ..sources.tables import read_table
-from . import language_id, token_counts, url_filter, warc
+from . import decontamination, language_id, mixing, nearest, sharding, token_counts, url_filter, warc
 
 # Capture time stated in archives; a fixed one makes reruns write equal records.
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
 CONTEXT_TOKENS = 4096
+SHARDS = 40
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -47,3 +48,39 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its address."""
     return url_filter.judge(read_table(spark, root, "pages", ["page_id", "url"])).drop("url")
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie inside a passage of the benchmark, and the items."""
+    found = decontamination.find_benchmark_text(
+        read_table(spark, root, "documents", ["doc_id", "text"]), read_table(spark, root, "benchmark"),
+        new_run_folder(spark, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of sources weighted 1, 2, 3 in turn takes of every document."""
+    folder = new_run_folder(spark, "mix")
+    docs = read_table(spark, root, "documents", ["doc_id", "source", "text"])
+    docs.select(F.col("doc_id").alias("key"), "source", mixing.count_words(F.col("text")).alias("size"),
+                F.xxhash64("doc_id", "text").alias("content")).write.parquet(f"{folder}/sizes")
+    plan = mixing.plan_mix(spark.read.parquet(f"{folder}/sizes"), folder)
+    return plan.select(F.col("key").alias("doc_id"), "size", "source_size", "target",
+                       (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document; shards have equal counts and equal mixtures."""
+    docs = read_table(spark, root, "documents", ["doc_id", "source", "text"]).select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return sharding.shard(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, among all others."""
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "embedding"])
+    return nearest.nearest(vectors, F.col("vec_id") % 50 == 0)
