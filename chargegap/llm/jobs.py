@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from ..sources.tables import read_table
-from . import decontamination, language_id, mixing, nearest, sharding, token_counts, url_filter, warc
+from . import decontamination, language_id, line_dedup, mixing, near_duplicates, nearest, sharding, token_counts, url_filter, warc
 
 # Capture time stated in archives; a fixed one makes reruns write equal records.
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
@@ -84,3 +84,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, among all others."""
     vectors = read_table(spark, root, "embeddings", ["vec_id", "embedding"])
     return nearest.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of nearly equal texts of every document; group_id is the document that stays."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    found = near_duplicates.find_near_duplicates(docs, new_run_folder(spark, "near-duplicates"))
+    return found.select("doc_id", "group_id", "group_size", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the passages cut that an earlier document already has."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    return line_dedup.remove_repeated_passages(docs, new_run_folder(spark, "passages"))
