@@ -192,7 +192,7 @@ def stations_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def stations_by_zip(spark: SparkSession, root: str) -> DataFrame:
     """The station rollup at state and ZIP grain."""
-    return marts.stations_by_zip(_mart(spark, root, "stg_stations"))
+    return marts.stations_by_zip(_models(spark, root).stations("zip"))
 
 
 # -- insights -----------------------------------------------------------------------------
@@ -370,7 +370,7 @@ def dc_signal_crosstab(spark: SparkSession, root: str) -> DataFrame:
 
 def dc_undercount_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Per state, DC-fast stations without a DC port count, and the reverse."""
-    return quality.dc_undercount_by_state(_mart(spark, root, "stg_stations"))
+    return quality.dc_undercount_by_state(_models(spark, root).stations("open_date"))
 
 
 def duplicate_station_report(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +390,7 @@ def connector_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_cities(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct cities per state (HyperLogLog++)."""
-    return quality.approx_distinct_cities(_mart(spark, root, "stg_stations"))
+    return quality.approx_distinct_cities(_models(spark, root).stations("city"))
 
 
 # -- snapshots ---------------------------------------------------------------------------------
@@ -415,7 +415,7 @@ def stations_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def state_growth_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Openings per state and year since 2000 with running totals per state."""
-    return insights.state_growth_by_year(_mart(spark, root, "stg_stations"), AS_OF_YEAR)
+    return insights.state_growth_by_year(_models(spark, root).stations("open_date"), AS_OF_YEAR)
 
 
 def registration_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -426,7 +426,7 @@ def registration_growth(spark: SparkSession, root: str) -> DataFrame:
 def gap_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles per station per state and year, counting stations opened by then."""
     m = _models(spark, root)
-    return insights.gap_trend_by_state(m.get("stg_stations"), m.get("stg_registrations"))
+    return insights.gap_trend_by_state(m.stations("open_date"), m.get("stg_registrations"))
 
 
 def connector_mix_by_state(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,7 @@ def build_models(spark: SparkSession, models: Models, warehouse: Warehouse,
     written to the curated layer, so the station rows are deduplicated once per
     build rather than once per mart.
     """
-    order = _lineage_order(select or ALL_MODELS)
+    order = _lineage_order(ALL_MODELS if select is None else select)
     for name in MART_MODELS:
         if name not in order and warehouse.exists("analytics", name):
             models.overrides[name] = warehouse.read("analytics", name)

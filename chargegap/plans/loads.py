@@ -167,9 +167,11 @@ def census_records(census_landing: DataFrame) -> DataFrame:
     """One row per record of each census response, bound by header names, with
     ``_good`` telling whether its whole response can load."""
     arr = F.from_json(F.col("body"), "array<array<string>>")
-    parsed = census_landing.select("vintage_year", "fetched_at", "http_status",
+    # A response that landed twice with one fetch time is one response.
+    responses = census_landing.select("vintage_year", "fetched_at", "http_status", "body").distinct()
+    parsed = responses.select("vintage_year", "fetched_at", "http_status",
                                    F.col("body").alias("_body"), arr.alias("_a"))
-    header = F.col("_a")[0]
+    header = F.get("_a", F.lit(0))
     pos = {k: F.array_position(header, k) for k in ("NAME", "B01003_001E", "state")}
     records = parsed.select(
         "vintage_year", "fetched_at", "http_status", "_body",

@@ -57,6 +57,10 @@ class Models:
             return self.overrides[name]
         return getattr(self, f"_build_{name}")()
 
+    def stations(self, through: str) -> DataFrame:
+        """``stg_stations`` with the columns up to ``through`` only, unless it was built already."""
+        return self.overrides.get("stg_stations") or staging.stg_stations(self.station_loaded, through)
+
     def _build_stg_stations(self) -> DataFrame:
         return staging.stg_stations(self.station_loaded)
 
@@ -69,21 +73,21 @@ class Models:
     def _build_stations_by_state(self) -> DataFrame:
         if "station_cube" in self.overrides:
             return marts.stations_by_state_from_cube(self.overrides["station_cube"])
-        return marts.stations_by_state(self.get("stg_stations"))
+        return marts.stations_by_state(self.stations("open_date"))
 
     def _build_stations_by_city(self) -> DataFrame:
         if "station_cube" in self.overrides:
             return marts.stations_by_city_from_cube(self.overrides["station_cube"])
-        return marts.stations_by_city(self.get("stg_stations"))
+        return marts.stations_by_city(self.stations("city"))
 
     def _build_stations_over_time(self) -> DataFrame:
         if "station_cube" in self.overrides:
             return marts.stations_over_time_from_cube(self.overrides["station_cube"],
                                                       self.as_of_year)
-        return marts.stations_over_time(self.get("stg_stations"), self.as_of_year)
+        return marts.stations_over_time(self.stations("open_date"), self.as_of_year)
 
     def _build_station_cube(self) -> DataFrame:
-        return marts.station_cube(self.get("stg_stations"))
+        return marts.station_cube(self.stations("city"))
 
     def _build_station_density(self) -> DataFrame:
         return marts.station_density(self.get("stations_by_state"), self.get("stg_population"),

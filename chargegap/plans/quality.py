@@ -67,7 +67,7 @@ def _crosstab(rows: DataFrame, a: str, b: str) -> DataFrame:
 
 def port_null_pattern(station_loaded: DataFrame) -> DataFrame:
     """Current stations by whether a level-2 and a DC port count are reported."""
-    kept = current_station_rows(station_loaded).select(
+    kept = current_station_rows(station_loaded, "ev_connector_types").select(
         F.col("ev_level2_evse_num").isNotNull().alias("level2_reported"),
         F.col("ev_dc_fast_num").isNotNull().alias("dc_reported"))
     return _crosstab(kept, "level2_reported", "dc_reported")
@@ -75,7 +75,7 @@ def port_null_pattern(station_loaded: DataFrame) -> DataFrame:
 
 def dc_signal_crosstab(station_loaded: DataFrame) -> DataFrame:
     """Connector-based DC-fast flag against a reported DC port count."""
-    kept = current_station_rows(station_loaded).select(
+    kept = current_station_rows(station_loaded, "ev_connector_types").select(
         flag_dc_fast("ev_connector_types").alias("has_dc_fast"),
         F.col("ev_dc_fast_num").isNotNull().alias("dc_reported"))
     return _crosstab(kept, "has_dc_fast", "dc_reported")
@@ -121,7 +121,7 @@ def duplicate_station_report(station_loaded: DataFrame) -> DataFrame:
 
 def city_name_variants(station_loaded: DataFrame) -> DataFrame:
     """(state, normalized city) groups with two or more raw spellings."""
-    kept = current_station_rows(station_loaded).where(F.col("city").isNotNull())
+    kept = current_station_rows(station_loaded, "city").where(F.col("city").isNotNull())
     agg = kept.groupBy("state", normalize_upper("city").alias("norm_city")).agg(
         F.count_distinct("city").alias("spellings"), F.count(F.lit(1)).alias("stations"))
     return agg.where(F.col("spellings") >= 2).select(
@@ -131,7 +131,7 @@ def city_name_variants(station_loaded: DataFrame) -> DataFrame:
 
 def connector_token_counts(station_loaded: DataFrame) -> DataFrame:
     """Current stations offering each connector token, and the DC-fast tokens."""
-    kept = current_station_rows(station_loaded).select("ev_connector_types")
+    kept = current_station_rows(station_loaded, "ev_connector_types").select("ev_connector_types")
     tokens = kept.select(F.explode(F.array_distinct(
         F.filter("ev_connector_types", lambda t: t.isNotNull()))).alias("token"))
     agg = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("stations"))
@@ -142,7 +142,7 @@ def connector_token_counts(station_loaded: DataFrame) -> DataFrame:
 def connector_mix_by_state(station_loaded: DataFrame) -> DataFrame:
     """Per state (as stored) and connector token (exact), the current stations
     offering it and their share of the state's current stations."""
-    kept = current_station_rows(station_loaded).select("state", "ev_connector_types")
+    kept = current_station_rows(station_loaded, "ev_connector_types").select("state", "ev_connector_types")
     totals = kept.groupBy("state").agg(F.count(F.lit(1)).alias("state_stations"))
     tokens = kept.select("state", F.explode(F.array_distinct(
         F.filter("ev_connector_types", lambda t: t.isNotNull()))).alias("token"))

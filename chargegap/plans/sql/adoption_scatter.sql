@@ -1,11 +1,11 @@
 -- Reference result of adoption_scatter, for DuckDB over the raw tables registered as views.
 WITH stg_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY
-      _ingested_at DESC NULLS LAST, updated_at DESC NULLS LAST, station_name DESC NULLS LAST,
-      city DESC NULLS LAST, state DESC NULLS LAST, zip DESC NULLS LAST, latitude DESC NULLS LAST,
-      longitude DESC NULLS LAST, ev_level1_evse_num DESC NULLS LAST, ev_level2_evse_num DESC NULLS LAST,
-      ev_dc_fast_num DESC NULLS LAST, ev_connector_types DESC NULLS LAST, status_code DESC NULLS LAST,
-      open_date DESC NULLS LAST) AS rn
+      _ingested_at DESC NULLS LAST, updated_at DESC NULLS LAST, state DESC NULLS LAST,
+      status_code DESC NULLS LAST, ev_level2_evse_num DESC NULLS LAST, ev_dc_fast_num DESC NULLS LAST,
+      ev_connector_types DESC NULLS LAST, open_date DESC NULLS LAST, city DESC NULLS LAST, zip DESC NULLS LAST,
+      ev_level1_evse_num DESC NULLS LAST, station_name DESC NULLS LAST, latitude DESC NULLS LAST,
+      longitude DESC NULLS LAST) AS rn
   FROM station_loaded),
 kept AS (SELECT * EXCLUDE (rn) FROM stg_ranked WHERE rn = 1),
 stg AS (

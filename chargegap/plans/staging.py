@@ -15,28 +15,39 @@ STG_STATIONS_COLUMNS = [
 ]
 
 
-def current_station_rows(station_loaded: DataFrame) -> DataFrame:
-    """The raw row kept for each station id: newest load, then newest source
-    update (NULL oldest).  All NULL ids form one group and keep one row."""
-    return latest_per_key(station_loaded, ["station_id"], ["_ingested_at", "updated_at"])
+# Of station rows with equal load and update time, the greatest in these columns stays.  A
+# model that needs only the first few columns leaves out the others and keeps the same rows.
+TIE_ORDER = ["state", "status_code", "ev_level2_evse_num", "ev_dc_fast_num", "ev_connector_types",
+             "open_date", "city", "zip", "ev_level1_evse_num", "station_name", "latitude", "longitude"]
 
 
-def stg_stations(station_loaded: DataFrame) -> DataFrame:
+def current_station_rows(station_loaded: DataFrame, through: str = TIE_ORDER[-1]) -> DataFrame:
+    """The raw row kept for each station id: newest load, then newest source update (NULL
+    oldest).  All NULL ids form one group and keep one row.  Columns after ``through`` in
+    the tie order are neither read nor returned."""
+    columns = TIE_ORDER[:TIE_ORDER.index(through) + 1]
+    rows = station_loaded.select("station_id", "_ingested_at", "updated_at", *columns)
+    return latest_per_key(rows, ["station_id"], ["_ingested_at", "updated_at"])
+
+
+def stg_stations(station_loaded: DataFrame, through: str = TIE_ORDER[-1]) -> DataFrame:
     """Current station list: one row per station id with normalized city,
     zero-filled port counts, the DC-fast flag and a decoded status.  The state
-    is left as stored."""
-    raw = current_station_rows(station_loaded)
-    return raw.select(
-        "station_id", "station_name",
-        normalize_upper("city").alias("city"),
-        "state", "zip", "latitude", "longitude",
-        F.coalesce("ev_level1_evse_num", F.lit(0)).alias("level1_ports"),
-        F.coalesce("ev_level2_evse_num", F.lit(0)).alias("level2_ports"),
-        F.coalesce("ev_dc_fast_num", F.lit(0)).alias("dc_fast_ports"),
-        flag_dc_fast("ev_connector_types").alias("has_dc_fast"),
-        decode_status("status_code").alias("status"),
-        "open_date", "updated_at",
-    )
+    is left as stored.  ``through`` limits the columns as in ``current_station_rows``."""
+    raw = current_station_rows(station_loaded, through)
+    staged = {
+        "station_id": F.col("station_id"), "station_name": F.col("station_name"),
+        "city": normalize_upper("city"), "state": F.col("state"), "zip": F.col("zip"),
+        "latitude": F.col("latitude"), "longitude": F.col("longitude"),
+        "level1_ports": F.coalesce("ev_level1_evse_num", F.lit(0)),
+        "level2_ports": F.coalesce("ev_level2_evse_num", F.lit(0)),
+        "dc_fast_ports": F.coalesce("ev_dc_fast_num", F.lit(0)),
+        "has_dc_fast": flag_dc_fast("ev_connector_types"), "status": decode_status("status_code"),
+        "open_date": F.col("open_date"), "updated_at": F.col("updated_at"),
+    }
+    source = {"level1_ports": "ev_level1_evse_num"}
+    return raw.select(*[c.alias(n) for n, c in staged.items()
+                        if source.get(n, n) in raw.columns or n not in (*TIE_ORDER, *source)])
 
 
 def normalized_registrations(registration_loaded: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ the typing rules of the loads decide what parses."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,28 +13,39 @@ from .schemas import REGISTRATION_TEXT_COLUMNS, STATE_GEOGRAPHY, STATION_TEXT_CO
 
 
 def _csv_text(spark: SparkSession, path: str, columns: list[str], file_col: str) -> DataFrame:
-    # No schema is given: with a header, Spark names the columns from it and keeps
-    # every value as a string, so the columns are picked by name (a supplied
-    # schema would bind by position).  Quoted fields may hold commas, doubled
-    # quotes and line breaks.
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).csv(path))
-    present = set(raw.columns)
-    picked = [F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c)
-              for c in columns]
-    return raw.select(F.col("_metadata.file_name").alias(file_col),
-                      F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                      .alias("landed_at"), *picked)
+    """All CSV files at ``path`` as text rows, every value bound by its own file's header.
+
+    A column that a file's header lacks is NULL; an empty field of a present column is ''.
+    Files are read together where their headers agree, so an archive takes one scan for each
+    distinct header.
+    """
+    # With a header, Spark names columns from one file and binds the others by position, so
+    # files are grouped by their first line before they are read.  Quoted fields may hold
+    # commas, doubled quotes and line breaks.
+    first = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("at"), "value")
+    headers = (first.where("at = 0").groupBy("file").agg(F.first("value").alias("header"))
+               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+               .orderBy("header").collect())
+    parts = []
+    for group in headers:
+        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+               .option("inferSchema", False).csv(group.files))
+        present = {c.strip().lstrip("\ufeff"): c for c in raw.columns}
+        picked = [F.coalesce(F.col(f"`{present[c]}`"), F.lit("")).alias(c) if c in present
+                  else F.lit(None).cast("string").alias(c) for c in columns]
+        parts.append(raw.select(F.col("_metadata.file_name").alias(file_col),
+                                F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                                .alias("landed_at"), *picked))
+    if not parts:
+        kinds = [f"{file_col} string", "landed_at timestamp_ntz", *[f"{c} string" for c in columns]]
+        return spark.createDataFrame([], ", ".join(kinds))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landed station CSV files as text rows with ``snapshot_file`` and
-    ``landed_at``.  Empty fields read as NULL; the text fields that the feed
-    leaves empty are restored to ''."""
-    df = _csv_text(spark, path, STATION_TEXT_COLUMNS, "snapshot_file")
-    for c in ("station_name", "city", "state", "zip", "status_code"):
-        df = df.withColumn(c, F.coalesce(F.col(c), F.lit("")))
-    return df
+    """Landed station CSV files as text rows with ``snapshot_file`` and ``landed_at``."""
+    return _csv_text(spark, path, STATION_TEXT_COLUMNS, "snapshot_file")
 
 
 def read_registration_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -63,3 +63,22 @@ def test_geography_csv_keeps_fips_text(spark):
     write(folder, "geo.csv", "state_fips,state,state_name,region,area_sq_miles\n06,AB,Alpha,W,1000\n")
     r = read_geography_csv(spark, folder).first()
     assert tuple(r) == ("AB", "Alpha", "06", "W", 1000)
+
+
+def test_files_with_different_headers_bind_by_their_own(spark):
+    # Made-up registration files: another column order, and a blank name.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(folder, "a.csv", "state,state_name,year,ev_count,vehicle_type\nAB,Alpha,2023,100,ALL\n")
+    write(folder, "b.csv", "year,vehicle_type,state,ev_count,state_name\n2024,ALL,CD,200,\n")
+    rows = {r.file_name: tuple(r)[2:] for r in read_registration_csv(spark, folder).collect()}
+    assert rows == {"a.csv": ("AB", "Alpha", "2023", "100", "ALL"), "b.csv": ("CD", "", "2024", "200", "ALL")}
+
+
+def test_empty_and_repeated_census_responses(spark):
+    import datetime as dt
+    # Made-up census responses: one without a header, one landed twice.
+    good = '[["NAME","B01003_001E","state"],["Alpha","1000","6"]]'
+    rows = [(2021, dt.datetime(2024, 1, 1), 200, "[]"), *[(2022, dt.datetime(2024, 1, 2), 200, good)] * 2]
+    landing = spark.createDataFrame(rows, "vintage_year int, fetched_at timestamp_ntz, http_status int, body string")
+    assert [tuple(r) for r in loads.population_history(landing).drop("_ingested_at").collect()] == [
+        ("06", "Alpha", 2022, 1000)]

@@ -88,3 +88,9 @@ def test_top_n_limits_before_the_final_sort(spark):
     per_state.collect()
     text = plan(per_state)
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_state_mart_reads_only_its_columns(spark):
+    plan = jobs.stations_by_state(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    read = plan.split("ReadSchema:")[1].split("\n")[0] if "ReadSchema:" in plan else plan
+    assert not any(c in read for c in ("station_name", "latitude", "zip"))
