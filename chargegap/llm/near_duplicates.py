@@ -27,7 +27,9 @@ BAND_SLOTS = 6
 _SLOTS = BANDS * BAND_SLOTS
 # Standard errors of the share of equal slots: outside this margin, the signature decides.
 _MARGIN = 4.5 * (SIMILARITY * (1 - SIMILARITY) / _SLOTS) ** 0.5
-# Members of a bucket that all its others are compared with in one round.
+# Members of a bucket that all its others are compared with in one round: one at first, which
+# joins most groups of copies, then several.
+_SCOUTING = 3
 _LEADERS = 24
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -160,33 +162,36 @@ def _checked(pairs: DataFrame, texts: DataFrame, contents: DataFrame, folder: st
     return read.parquet(f"{folder}/links")
 
 
-def _groups(texts: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
-    """Component of every node of ``texts`` (node, bands, signature) that has a link.
+def _groups(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
+    """Component of every node of ``texts`` (key, id, node, bands, signature) that has a link.
 
     Texts that share a bucket need a comparison only while they are in different components.
-    First every bucket compares its members with its smallest node, which joins most groups of
-    copies at one pair per member.  Then, in rounds, the members of a bucket's smallest
-    components are compared with all others in it and leave it, until the bucket has only one
-    component left.
+    In each round some members of a bucket are compared with all its others and leave it:
+    first random ones, then members of its smallest components.  A bucket is done when it
+    has one component left, so copies of one text never meet pair by pair.
     """
     read = texts.sparkSession.read
     buckets = texts.select(F.explode("bands").alias("bucket"), "node")
-    first = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    buckets.join(first.where("leader != last").select("bucket", "leader"), "bucket").where(
-        "node != leader").write.parquet(f"{folder}/members")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
+    buckets.join(shared, "bucket").write.parquet(f"{folder}/members")
     members = read.parquet(f"{folder}/members")
-    pairs = members.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    groups = connected(_checked(pairs, texts, contents, f"{folder}/first"), f"{folder}/components")
-    members, step = members.select("bucket", "node"), 0
+    # Only texts that share a bucket can be needed again.
+    candidates = texts.select("key", "id", "node").join(members.select("node").distinct(), "node")
+    rows.join(candidates, ["key", "id"]).select("node", "text").write.parquet(f"{folder}/contents")
+    contents = read.parquet(f"{folder}/contents")
+
+    groups, step = texts.sparkSession.createDataFrame([], "node bigint, component bigint"), 0
     while True:
-        place, step = f"{folder}/round-{step}", step + 1
+        place = f"{folder}/round-{step}"
         sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
         placed = (members.join(groups, "node", "left").join(sizes, "component", "left")
                   .withColumns({"component": F.coalesce("component", "node"), "size": F.coalesce("size", F.lit(1))}))
-        mixed_order = F.xxhash64("node")
-        chosen = (placed.groupBy("bucket", F.pmod(mixed_order, F.lit(_LEADERS)).alias("turn")).agg(
-            F.min_by(F.struct("node", "component"), F.struct("size", mixed_order)).alias("leader"),
-            F.min("component").alias("least"), F.max("component").alias("most"))
+        mixed_order = F.xxhash64("node", "bucket", F.lit(step))
+        scouting = step < _SCOUTING
+        turn = F.lit(0) if scouting else F.pmod(mixed_order, F.lit(_LEADERS))
+        chosen = (placed.groupBy("bucket", turn.alias("turn")).agg(
+            F.min_by(F.struct("node", "component"), F.struct(F.lit(0) if scouting else F.col("size"), mixed_order))
+            .alias("leader"), F.min("component").alias("least"), F.max("component").alias("most"))
             .groupBy("bucket").agg(F.collect_list("leader").alias("leaders"), F.min("least").alias("least"),
                                    F.max("most").alias("most")).where("least != most"))
         placed.join(chosen.select("bucket", "leaders"), "bucket").write.parquet(f"{place}/members")
@@ -200,6 +205,7 @@ def _groups(texts: DataFrame, contents: DataFrame, folder: str) -> DataFrame:
         if not links.isEmpty():
             groups = connected(links.union(groups), f"{place}/components")
         members = placed.where(~F.array_contains(F.col("leaders.node"), F.col("node"))).select("bucket", "node")
+        step += 1
 
 
 def find_near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -218,8 +224,7 @@ def find_near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_i
           F.first("signature").alias("signature"))
      .withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
-    contents = rows.join(texts.select("key", "id", "node"), ["key", "id"]).select("node", "text")
-    groups = _groups(texts.select("node", "bands", "signature"), contents, f"{folder}/groups")
+    groups = _groups(texts, rows.select("key", "id", "text"), f"{folder}/groups")
     member = texts.select("key", "node", "id", "copies").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     total = member.groupBy("component").agg(F.min("id").alias("group_id"), F.sum("copies").alias("group_size"))
