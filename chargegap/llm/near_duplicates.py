@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .columns import key128, packed, unpacked
 from .components import connected
-from .words import mixed, run_hashes, slices, words_of
+from .words import mixed, run_hashes, slices, text_bytes, words_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -27,10 +27,9 @@ BAND_SLOTS = 6
 _SLOTS = BANDS * BAND_SLOTS
 # Standard errors of the share of equal slots: outside this margin, the signature decides.
 _MARGIN = 4.5 * (SIMILARITY * (1 - SIMILARITY) / _SLOTS) ** 0.5
-# Members of a bucket that all its others are compared with in one round: one at first, which
-# joins most groups of copies, then several.
-_SCOUTING = 3
-_LEADERS = 24
+# Texts of a bucket are compared in tiles of two parts; a part has about so many texts and bytes.
+_PART_TEXTS = 512
+_PART_BYTES = 8 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,11 +87,12 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     upto = np.searchsorted(ratio, ratio, side="right")
     below, above = np.r_[0, np.cumsum(x)][upto], y.sum() - np.r_[0, np.cumsum(y)][upto]
     shared = (x > 0) & (y > 0)
-    return float((1 / (below[shared] / x[shared] + above[shared] / y[shared])).sum())
+    # Rounded, so that 8 of 10 equal shingles are 0.8 and not a little less.
+    return round(float((1 / (below[shared] / x[shared] + above[shared] / y[shared])).sum()), 12)
 
 
 def _signed(texts: DataFrame) -> DataFrame:
-    """Band hashes and a short form of the signature for each row (key, id, text)."""
+    """Band hashes, a short form of the signature and the bytes of each row (key, id, text)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +107,11 @@ def _signed(texts: DataFrame) -> DataFrame:
                 short = (found & np.uint64(0xFFFF)).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), part.column("id"), pa.array(bands, pa.list_(pa.int64())),
-                     pa.array([s.tobytes() for s in short], pa.binary())], ["key", "id", "bands", "signature"])
+                     pa.array([s.tobytes() for s in short], pa.binary()),
+                     pa.array(np.diff(text_bytes(part.column("text"))[1]))], ["key", "id", "bands", "signature", "bytes"])
 
     kinds = {n: texts.schema[n].dataType.simpleString() for n in ("key", "id")}
-    return texts.mapInArrow(rows, f"key {kinds['key']}, id {kinds['id']}, bands array<bigint>, signature binary")
+    return texts.mapInArrow(rows, f"key {kinds['key']}, id {kinds['id']}, bands array<bigint>, signature binary, bytes bigint")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -162,50 +163,93 @@ def _checked(pairs: DataFrame, texts: DataFrame, contents: DataFrame, folder: st
     return read.parquet(f"{folder}/links")
 
 
+def joining_links(texts: pa.Array, components: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all components with a link between them.
+
+    Texts of the most frequent component are compared with the others only.  The overlap of
+    two texts, the sum of the smaller shares of each shingle, gives their similarity if no
+    shingle repeats; otherwise it bounds it from both sides, and the rest is computed.
+    """
+    text, hashes, count = shingles(texts)
+    codes = np.unique(hashes, return_inverse=True)[1]
+    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+    total, distinct = np.add.reduceat(count, cuts[:-1]), np.diff(cuts)
+    share, repeats = count / total[text], total > distinct
+    components = np.unique(components, return_inverse=True)[1]
+    looked_up, links = np.zeros(len(codes)), []
+    for i in np.flatnonzero(components != np.bincount(components).argmax()):
+        own = slice(cuts[i], cuts[i + 1])
+        looked_up[codes[own]] = share[own]
+        overlap = np.add.reduceat(np.minimum(looked_up[codes], share), cuts[:-1])
+        looked_up[codes[own]] = 0
+        equal = np.rint(overlap * np.maximum(distinct, distinct[i]))
+        near = equal / (distinct + distinct[i] - equal) >= SIMILARITY
+        repeated = repeats | repeats[i]
+        near[repeated] = overlap[repeated] >= SIMILARITY - 1e-9
+        for j in np.flatnonzero(near & (components != components[i])):
+            if components[j] == components[i]:
+                continue
+            if repeated[j] and overlap[j] / (2 - overlap[j]) < SIMILARITY + 1e-9:
+                other = slice(cuts[j], cuts[j + 1])
+                if similarity((hashes[own], count[own]), (hashes[other], count[other])) < SIMILARITY:
+                    continue
+            links.append((i, j))
+            components[components == components[j]] = components[i]
+    return links
+
+
+def _compared(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links (a, b) between components, from comparing all texts that share a bucket.
+
+    Members are (bucket, parts, node, component).  A bucket of several parts is compared in
+    tiles of two, so a task holds one tile however large the bucket is.
+    """
+    def rows(tile: pa.Table) -> pa.Table:
+        node = tile.column("node").to_numpy()
+        found = joining_links(tile.column("text").combine_chunks(), tile.column("component").to_numpy())
+        found = node[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda x: (x != part) | (F.col("parts") == 1))
+    tiles = members.select("bucket", "node", "component", F.explode(F.transform(
+        others, lambda x: F.struct(F.least(x, part).alias("i"), F.greatest(x, part).alias("j")))).alias("tile"))
+    return tiles.join(contents, "node").groupBy("bucket", "tile").applyInArrow(rows, "a bigint, b bigint")
+
+
 def _groups(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
-    """Component of every node of ``texts`` (key, id, node, bands, signature) that has a link.
+    """Component of every node of ``texts`` (key, id, node, bands, signature, bytes) that has a link.
 
-    Texts that share a bucket need a comparison only while they are in different components.
-    In each round some members of a bucket are compared with all its others and leave it:
-    first random ones, then members of its smallest components.  A bucket is done when it
-    has one component left, so copies of one text never meet pair by pair.
+    First all texts of a bucket are compared with its most central one, whose own buckets
+    have the most members: mostly the original that the others were copied from.  Only
+    buckets that still hold several components are then compared in full.
     """
     read = texts.sparkSession.read
-    buckets = texts.select(F.explode("bands").alias("bucket"), "node")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
+    buckets = texts.select(F.explode("bands").alias("bucket"), "node", "bytes")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets.join(shared, "bucket").write.parquet(f"{folder}/members")
     members = read.parquet(f"{folder}/members")
+    central = members.groupBy("node").agg(F.sum("members").alias("centrality"))
     # Only texts that share a bucket can be needed again.
-    candidates = texts.select("key", "id", "node").join(members.select("node").distinct(), "node")
-    rows.join(candidates, ["key", "id"]).select("node", "text").write.parquet(f"{folder}/contents")
+    rows.join(texts.select("key", "id", "node").join(central, "node"), ["key", "id"]).select("node", "text").write.parquet(
+        f"{folder}/contents")
     contents = read.parquet(f"{folder}/contents")
 
-    groups, step = texts.sparkSession.createDataFrame([], "node bigint, component bigint"), 0
-    while True:
-        place = f"{folder}/round-{step}"
-        sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-        placed = (members.join(groups, "node", "left").join(sizes, "component", "left")
-                  .withColumns({"component": F.coalesce("component", "node"), "size": F.coalesce("size", F.lit(1))}))
-        mixed_order = F.xxhash64("node", "bucket", F.lit(step))
-        scouting = step < _SCOUTING
-        turn = F.lit(0) if scouting else F.pmod(mixed_order, F.lit(_LEADERS))
-        chosen = (placed.groupBy("bucket", turn.alias("turn")).agg(
-            F.min_by(F.struct("node", "component"), F.struct(F.lit(0) if scouting else F.col("size"), mixed_order))
-            .alias("leader"), F.min("component").alias("least"), F.max("component").alias("most"))
-            .groupBy("bucket").agg(F.collect_list("leader").alias("leaders"), F.min("least").alias("least"),
-                                   F.max("most").alias("most")).where("least != most"))
-        placed.join(chosen.select("bucket", "leaders"), "bucket").write.parquet(f"{place}/members")
-        placed = read.parquet(f"{place}/members")
-        if placed.isEmpty():
-            return groups
-        pairs = (placed.select("node", "component", F.explode("leaders").alias("leader"))
-                 .where("component != leader.component")
-                 .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
-        links = _checked(pairs, texts, contents, place)
-        if not links.isEmpty():
-            groups = connected(links.union(groups), f"{place}/components")
-        members = placed.where(~F.array_contains(F.col("leaders.node"), F.col("node"))).select("bucket", "node")
-        step += 1
+    leaders = members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("leader"))
+    pairs = members.join(leaders, "bucket").where("node != leader").select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    links = _checked(pairs, texts, contents, f"{folder}/central")
+    groups = connected(links, f"{folder}/central/components")
+
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    same_members = ["size", "one", "two"]
+    open_buckets = (placed.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("two"),
+        F.sum("bytes").alias("bytes"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .where("least != most").dropDuplicates(same_members)
+        .select("bucket", F.greatest(F.ceil(F.col("size") / _PART_TEXTS), F.ceil(F.col("bytes") / _PART_BYTES)).alias("parts")))
+    _compared(placed.join(open_buckets, "bucket"), contents).write.parquet(f"{folder}/compared")
+    return connected(read.parquet(f"{folder}/compared").union(groups), f"{folder}/components")
 
 
 def find_near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -221,7 +265,7 @@ def find_near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_i
     _signed(rows.where("text is not null").select("key", "id", "text")).write.parquet(f"{folder}/signed")
     (spark.read.parquet(f"{folder}/signed").groupBy("key")
      .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
-          F.first("signature").alias("signature"))
+          F.first("signature").alias("signature"), F.first("bytes").alias("bytes"))
      .withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
     groups = _groups(texts, rows.select("key", "id", "text"), f"{folder}/groups")
