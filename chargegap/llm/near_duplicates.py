@@ -231,8 +231,8 @@ def _groups(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     members = read.parquet(f"{folder}/members")
     central = members.groupBy("node").agg(F.sum("members").alias("centrality"))
     # Only texts that share a bucket can be needed again.
-    rows.join(texts.select("key", "id", "node").join(central, "node"), ["key", "id"]).select("node", "text").write.parquet(
-        f"{folder}/contents")
+    (rows.join(texts.select("key", "id", "node").join(central, "node"), ["key", "id"])
+     .groupBy("key", "id", "node").agg(F.first("text").alias("text")).select("node", "text").write.parquet(f"{folder}/contents"))
     contents = read.parquet(f"{folder}/contents")
 
     leaders = members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("leader"))
@@ -252,16 +252,17 @@ def _groups(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     return connected(read.parquet(f"{folder}/compared").union(groups), f"{folder}/components")
 
 
-def find_near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The input rows with ``group_id``, the smallest doc_id of their group, and ``group_size``.
+def _grouped(docs: DataFrame, folder: str, text: str, doc_id: str) -> DataFrame:
+    """Columns row, member (id and key of the text), group (the smallest member of its group)
+    and group_size; the last three are NULL where the text is NULL.
 
-    Texts with a similarity of 0.8 or more are linked, and linked texts form a group.  Equal
-    texts are always in one group, also without words; a NULL text is a group of its own.
-    Copies are compared once, however many there are.
+    Members are told apart by id and text, so documents without an id, or with one that
+    another text has too, stay documents of their own.
     """
     spark = docs.sparkSession
     rows = packed(docs).select("row", F.col("row").getField(doc_id).alias("id"), F.col("row").getField(text).alias("text"))
-    rows = rows.withColumn("key", key128(F.col("text")))
+    # A struct, since joins never match a bare NULL.
+    rows = rows.withColumns({"key": key128(F.col("text")), "id": F.struct("id")})
     _signed(rows.where("text is not null").select("key", "id", "text")).write.parquet(f"{folder}/signed")
     (spark.read.parquet(f"{folder}/signed").groupBy("key")
      .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
@@ -271,16 +272,26 @@ def find_near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_i
     groups = _groups(texts, rows.select("key", "id", "text"), f"{folder}/groups")
     member = texts.select("key", "node", "id", "copies").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    total = member.groupBy("component").agg(F.min("id").alias("group_id"), F.sum("copies").alias("group_size"))
-    member = member.join(total, "component").select(F.col("key").alias("of_key"), "group_id", "group_size")
-    out = rows.select("row", "id", F.when(F.col("text").isNotNull(), F.col("key")).alias("key")).join(
-        member, F.col("key") == F.col("of_key"), "left")
-    return unpacked(out, group_id=F.when(F.col("of_key").isNull(), F.col("id")).otherwise(F.col("group_id")),
+    total = member.groupBy("component").agg(F.min(F.struct("id", "key")).alias("group"), F.sum("copies").alias("group_size"))
+    member = member.join(total, "component").select(F.col("key").alias("of_key"), "group", "group_size")
+    known = F.col("text").isNotNull()
+    return rows.select("row", F.when(known, F.struct("id", "key")).alias("member"), F.when(known, F.col("key")).alias("key")).join(
+        member, F.col("key") == F.col("of_key"), "left").select("row", "member", "group", "group_size")
+
+
+def find_near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The input rows with ``group_id``, the smallest doc_id of their group, and ``group_size``.
+
+    Texts with a similarity of 0.8 or more are linked, and linked texts form a group.  Equal
+    texts are always in one group, also without words; a NULL text is a group of its own.
+    A NULL doc_id counts as the smallest.  Copies are compared once, however many there are.
+    """
+    out = _grouped(docs, folder, text, doc_id)
+    return unpacked(out, group_id=F.when(F.col("group").isNull(), F.col("row").getField(doc_id)).otherwise(F.col("group.id.id")),
                     group_size=F.coalesce("group_size", F.lit(1)))
 
 
 def drop_near_duplicates(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One row of each group: that with the group's smallest doc_id."""
-    found = find_near_duplicates(packed(docs).select(
-        "row", F.col("row").getField(doc_id).alias("id"), F.col("row").getField(text).alias("text")), folder, "text", "id")
-    return found.where(F.col("id").eqNullSafe(F.col("group_id"))).dropDuplicates(["group_id"]).select("row.*")
+    """One row of each group, that with the smallest doc_id, and every row without a text."""
+    kept = _grouped(docs, folder, text, doc_id).where(F.col("member") == F.col("group")).dropDuplicates(["group"])
+    return kept.select("row").union(packed(docs).where(F.col("row").getField(text).isNull())).select("row.*")
