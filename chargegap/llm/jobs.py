@@ -75,7 +75,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents", ["doc_id", "source", "text"]).select(
         "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return sharding.shard(docs, SHARDS).select(
+    return sharding.shard(docs, new_run_folder(spark, "shards"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source")
 

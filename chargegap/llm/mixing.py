@@ -122,7 +122,7 @@ def mix(docs: DataFrame, folder: str, text: str = "text", source: str = "source"
                         F.col("row").getField(source).alias("source"),
                         count_words(F.col("row").getField(text)).alias("size"),
                         F.xxhash64(*[F.col("row").getField(n) for n, kind in docs.dtypes if "map<" not in kind])
-                        .alias("content")).write.parquet(f"{folder}/rows")
+                        .alias("content")).write.parquet(f"{folder}/rows", compression="zstd")
     rows = spark.read.parquet(f"{folder}/rows")
     plan = plan_mix(rows.select("key", "source", "size", "content"), folder, weights, most_repeats, shards, seed)
     drawn = rows.select("row", "key").join(plan.select("key", F.explode("shards").alias("shard")), "key")

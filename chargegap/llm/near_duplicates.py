@@ -232,7 +232,8 @@ def _groups(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     central = members.groupBy("node").agg(F.sum("members").alias("centrality"))
     # Only texts that share a bucket can be needed again.
     (rows.join(texts.select("key", "id", "node").join(central, "node"), ["key", "id"])
-     .groupBy("key", "id", "node").agg(F.first("text").alias("text")).select("node", "text").write.parquet(f"{folder}/contents"))
+     .groupBy("key", "id", "node").agg(F.first("text").alias("text")).select("node", "text")
+     .write.parquet(f"{folder}/contents", compression="zstd"))
     contents = read.parquet(f"{folder}/contents")
 
     leaders = members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("leader"))

@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 from .columns import packed, piece, pieces_for, ranked, unpacked
 
 
-def shard(docs: DataFrame, shards: int, source: str = "source", seed: int = 0) -> DataFrame:
+def shard(docs: DataFrame, folder: str, shards: int, source: str = "source", seed: int = 0) -> DataFrame:
     """The input rows with ``shard`` (from 0) and ``slot`` (from 0, without gaps, in each).
 
     Shards differ by one row at most; with fewer rows than shards some stay empty.  Equal
     input gives equal shards in every run.  Rows that are equal in all columns may swap
-    places; a NULL source is a source of its own.
+    places; a NULL source is a source of its own.  The rows are written below ``folder``
+    once, so that only their keys are sorted.
     """
-    total = docs.count()
-    pieces = pieces_for(total)
-    rows = packed(docs).withColumn("source", F.col("row").getField(source))
+    spark = docs.sparkSession
     values = [F.col("row").getField(n) for n, kind in docs.dtypes if "map<" not in kind]
-    rows = rows.withColumns({"mixed": F.xxhash64(F.lit(seed), *values), "more": F.xxhash64(F.lit(seed + 1), *values)})
+    packed(docs).select("row", F.monotonically_increasing_id().alias("key"), F.col("row").getField(source).alias("source"),
+                        F.xxhash64(F.lit(seed), *values).alias("mixed"), F.xxhash64(F.lit(seed + 1), *values).alias("more")
+                        ).write.parquet(f"{folder}/rows", compression="zstd")
+    stored = spark.read.parquet(f"{folder}/rows")
+    rows = stored.select("key", "source", "mixed", "more")
+    total = rows.count()
+    pieces = pieces_for(total)
+    counts = rows.groupBy(F.col("source").alias("of_source")).agg(F.count("*").alias("in_source"))
     rows = ranked(rows, "rank", piece("mixed", pieces), ["mixed", "more"], within=["source"])
-    counts = docs.groupBy(F.col(source).alias("of_source")).agg(F.count("*").alias("in_source"))
     rows = rows.join(counts, F.col("source").eqNullSafe(F.col("of_source")))
     # A source's rows up to a cut of the interval follow from its count alone.
     starts = (counts.select("in_source", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("cut"))
@@ -35,7 +40,8 @@ def shard(docs: DataFrame, shards: int, source: str = "source", seed: int = 0) -
                              "fraction": (F.col("rank") + 0.5) / F.col("in_source")})
     order = Window.partitionBy("piece").orderBy("fraction", "source")
     rows = rows.withColumn("inside", F.row_number().over(order) - 1).join(starts, F.col("piece") == F.col("cut"))
-    rows = rows.withColumn("place", F.col("start") + F.col("inside"))
-    rows = rows.withColumn("shard", F.expr(f"cast(place * {shards} div {max(total, 1)} as int)"))
-    return unpacked(rows, shard=F.col("shard"),
+    places = rows.select("key", (F.col("start") + F.col("inside")).alias("place"))
+    out = stored.select("row", "key").join(places, "key").withColumn(
+        "shard", F.expr(f"cast(place * {shards} div {max(total, 1)} as int)"))
+    return unpacked(out, shard=F.col("shard"),
                     slot=F.expr(f"place - (cast(shard as bigint) * {total} + {shards - 1}) div {shards}"))

@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add shard and slot, with the same mixture in every shard."""
-    return sharding.shard(docs, SHARDS)
+    return sharding.shard(docs, new_run_folder(spark, "shards"), SHARDS)
 
 
 STAGES = [
