@@ -6,19 +6,36 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.warehouse import Warehouse
 from .build import build_models
 from .loads import (census_load_report, population_history, registration_history,
-                    station_snapshot_batch, strict_registration_batch, utc_now)
+                    snapshot_date, station_snapshot_batch, strict_registration_batch, utc_now)
 from .quality import registration_load_rejects
 from .models import Models
 
 
+# Name dates of the snapshot in the station table and of the one the marts were built from.
+APPLIED_TABLE = "station_snapshot_applied"
+BUILT_TABLE = "station_snapshot_built"
+
+
 class EmptyBatchError(RuntimeError):
     """A load found no rows; the table is left as it was."""
 
 
+def recorded_snapshot(warehouse: Warehouse, table: str = APPLIED_TABLE) -> _dt.date | None:
+    """The snapshot date that ``table`` records; None before the first one."""
+    if not warehouse.exists("raw", table):
+        return None
+    return warehouse.read("raw", table).agg(F.max("snapshot_date")).first()[0]
+
+
+def record_snapshot(warehouse: Warehouse, date: _dt.date | None, table: str = APPLIED_TABLE) -> None:
+    warehouse.replace(warehouse.spark.createDataFrame([(date,)], "snapshot_date date"), "raw", table)
+
+
 def load_station_snapshot(spark: SparkSession, landing: DataFrame, warehouse: Warehouse,
                           registration_loaded: DataFrame | None = None,
                           population_loaded: DataFrame | None = None,
@@ -26,18 +43,22 @@ def load_station_snapshot(spark: SparkSession, landing: DataFrame, warehouse: Wa
                           ingested_at: _dt.datetime | None = None, allow_empty: bool = False,
                           as_of_year: int | None = None) -> DataFrame:
     """Replace the station table with the newest landed snapshot, then rebuild
-    the models when the other inputs are given.  Returns the station table."""
+    the models when the other inputs are given.  Returns the station table.
+    The snapshot's date is recorded, so a later refresh skips older files."""
     warehouse.create_layers()
     batch = station_snapshot_batch(landing, ingested_at or utc_now())
     if not allow_empty and batch.isEmpty():
         raise EmptyBatchError("the newest snapshot holds no US electric stations; "
                               "the station table was left unchanged")
+    newest = landing.agg(F.max(snapshot_date("snapshot_file"))).first()[0]
     stations = warehouse.replace(batch, "raw", "station_loaded")
+    record_snapshot(warehouse, newest)
     if registration_loaded is not None and population_loaded is not None \
             and state_geography is not None:
         models = Models(stations, registration_loaded, population_loaded, state_geography,
                         as_of_year=as_of_year)
         build_models(spark, models, warehouse)
+        record_snapshot(warehouse, newest, BUILT_TABLE)
     return stations
 
 

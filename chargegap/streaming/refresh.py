@@ -2,9 +2,10 @@
 
 A file stream over the landing folder feeds ``foreachBatch``.  Each
 micro-batch applies only its newest snapshot (by the date in the file name),
-and only when that date is later than the snapshot already applied; the applied
-date is kept in a small table beside the station table.  Applying a snapshot
-replaces the station table and rebuilds the models.  The stream's checkpoint
+and only when that date is later than the snapshot already applied, by this stream
+or by a batch load; the applied date is kept in a small table beside the station
+table.  Applying a snapshot replaces the station table and rebuilds the models; a
+run that stopped during the build is followed by the build alone.  The stream's checkpoint
 records which files were processed, so a restart resumes after the last one and
 a run with no new file changes nothing.
 """
@@ -17,44 +18,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.build import build_models
+from ..plans.loaders import BUILT_TABLE, record_snapshot, recorded_snapshot
 from ..plans.loads import filter_source_scope, snapshot_date, type_station_rows, utc_now
 from ..plans.models import Models
 from ..sources.landing import read_station_csv
 from ..sources.schemas import STATION_LANDING
 from ..sources.warehouse import Warehouse
 
-APPLIED_TABLE = "station_snapshot_applied"
-
-
-def applied_snapshot(warehouse: Warehouse) -> _dt.date | None:
-    if not warehouse.exists("raw", APPLIED_TABLE):
-        return None
-    row = warehouse.read("raw", APPLIED_TABLE).agg(F.max("snapshot_date")).first()
-    return row[0]
-
 
 def apply_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse,
                 registration_loaded: DataFrame, population_loaded: DataFrame,
                 state_geography: DataFrame, as_of_year: int | None = None,
                 ingested_at: _dt.datetime | None = None) -> bool:
-    """Apply the newest snapshot of one micro-batch; False when skipped."""
+    """Apply the newest snapshot of one micro-batch, then bring the models up to date;
+    False when the station table stays as it is."""
     dated = batch.withColumn("_snapshot_date", snapshot_date("snapshot_file"))
     newest = dated.agg(F.max("_snapshot_date")).first()[0]
-    current = applied_snapshot(warehouse)
-    if newest is None or (current is not None and newest <= current):
-        return False
-    rows = filter_source_scope(dated.where(F.col("_snapshot_date") == F.lit(newest)))
-    typed = type_station_rows(rows.drop("_snapshot_date"), ingested_at or utc_now())
-    if typed.isEmpty():
-        return False
-    warehouse.create_layers()
-    stations = warehouse.replace(typed, "raw", "station_loaded")
-    models = Models(stations, registration_loaded, population_loaded, state_geography,
-                    as_of_year=as_of_year)
-    build_models(spark, models, warehouse)
-    marker = spark.createDataFrame([(newest,)], "snapshot_date date")
-    warehouse.replace(marker, "raw", APPLIED_TABLE)
-    return True
+    current = recorded_snapshot(warehouse)
+    applies = newest is not None and (current is None or newest > current)
+    if applies:
+        rows = filter_source_scope(dated.where(F.col("_snapshot_date") == F.lit(newest)))
+        typed = type_station_rows(rows.drop("_snapshot_date"), ingested_at or utc_now())
+        applies = not typed.isEmpty()
+    if applies:
+        warehouse.create_layers()
+        warehouse.replace(typed, "raw", "station_loaded")
+        record_snapshot(warehouse, newest)
+        current = newest
+    if current is not None and recorded_snapshot(warehouse, BUILT_TABLE) != current:
+        models = Models(warehouse.read("raw", "station_loaded"), registration_loaded, population_loaded,
+                        state_geography, as_of_year=as_of_year)
+        build_models(spark, models, warehouse)
+        record_snapshot(warehouse, current, BUILT_TABLE)
+    return applies
 
 
 def refresh_on_arrival(spark: SparkSession, landing_dir: str, warehouse_root: str,

@@ -1,12 +1,14 @@
 """The file-arrival refresh: newest snapshot wins, older late files are
 skipped, a restart resumes, and a run with no new file changes nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from chargegap.session import new_run_folder
 from chargegap.sources.tables import read_table
+from chargegap.plans.loaders import APPLIED_TABLE, load_station_snapshot
+from chargegap.streaming import refresh as stream
 from chargegap.streaming import refresh_on_arrival
-from chargegap.streaming.refresh import APPLIED_TABLE
 from chargegap.sources.warehouse import Warehouse
 
 from .compare import assert_same_rows, rows_of_spark
@@ -55,6 +57,30 @@ def test_refresh_applies_newest_and_skips_late_older_files(spark):
     assert refresh().select("_ingested_at").distinct().collect() == stamp
 
 
+def test_refresh_after_a_batch_load_and_a_stopped_build(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    landing = read_table(spark, root, "station_landing")
+    others = [read_table(spark, root, n) for n in ("registration_loaded", "population_loaded", "state_geography")]
+    day = lambda n: landing.where(F.col("snapshot_file") == f"stations_2026030{n}.csv")
+    wh = Warehouse(spark, new_run_folder(spark, "test-refresh-mixed"))
+    loaded = rows_of_spark(load_station_snapshot(spark, day(5), wh))
+    assert not stream.apply_batch(spark, day(3), wh, *others, as_of_year=2026)
+    assert_same_rows(rows_of_spark(wh.read("raw", "station_loaded")), loaded)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as during, pytest.raises(RuntimeError, match="stopped"):
+        during.setattr(stream, "build_models", stopped)
+        stream.apply_batch(spark, day(7), wh, *others, as_of_year=2026)
+    applied = rows_of_spark(wh.read("raw", "station_loaded"))
+    # The repeated batch keeps the rows with their load time and only builds the models.
+    assert not stream.apply_batch(spark, day(7), wh, *others, as_of_year=2026)
+    assert_same_rows(rows_of_spark(wh.read("raw", "station_loaded")), applied)
+    total = wh.read("analytics", "stations_by_state").agg(F.sum("total_stations")).first()[0]
+    assert total == wh.read("raw", "station_loaded").where("state is not null").select("station_id").distinct().count()
+
+
 def test_refresh_from_csv_files(spark):
     import os
 
