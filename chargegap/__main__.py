@@ -4,8 +4,10 @@
 
 Commands (all paths may be any Hadoop-compatible URI):
   load-stations       newest landed station snapshot -> raw station table, then build
-  load-registrations  landed registration CSV files -> raw registration table
+  load-registrations  landed registration CSV files -> raw registration table; names rejected
+                      files and ends with an error, after the good ones were loaded
   load-population     census responses saved as JSON files -> raw population table
+  load-geography      state geography CSV file -> curated table, used where --geography is not given
   build               rebuild the staging views and marts (optionally --select)
   export              write the dashboard datasets; --publish copies them when changed
   refresh             process newly landed snapshot files with the streaming refresh
@@ -14,21 +16,26 @@ Commands (all paths may be any Hadoop-compatible URI):
 from __future__ import annotations
 
 import argparse
+import sys
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .plans import build, export, insights, loaders, loads
 from .plans.models import Models
 from .session import build_session
-from .sources.landing import read_census_json, read_registration_csv, read_station_csv
+from .sources.landing import read_census_json, read_geography_csv, read_registration_csv, read_station_csv
 from .sources.warehouse import Warehouse
 from .streaming import refresh_on_arrival
 
 
-def _models(wh: Warehouse, geography: str, as_of_year: int | None) -> Models:
-    spark = wh.spark
+def _geography(wh: Warehouse, path: str | None) -> DataFrame:
+    return wh.spark.read.parquet(path) if path else wh.read("curated", "state_geography")
+
+
+def _models(wh: Warehouse, geography: str | None, as_of_year: int | None) -> Models:
     return Models(wh.read("raw", "station_loaded"), wh.read("raw", "registration_loaded"),
-                  wh.read("raw", "population_loaded"), spark.read.parquet(geography),
+                  wh.read("raw", "population_loaded"), _geography(wh, geography),
                   as_of_year=as_of_year)
 
 
@@ -44,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="chargegap", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("command", choices=["load-stations", "load-registrations", "load-population",
-                                       "build", "export", "refresh"])
+                                       "load-geography", "build", "export", "refresh"])
     p.add_argument("--warehouse", required=True, help="root folder of the raw/curated/analytics layers")
     p.add_argument("--landing", help="folder of landed files for the load commands and refresh")
     p.add_argument("--geography", help="state geography table (Parquet)")
@@ -71,8 +78,14 @@ def main(argv: list[str] | None = None) -> None:
             build.build_models(spark, _models(wh, a.geography, a.as_of_year), wh).show()
     elif a.command == "load-registrations":
         loaders.load_registration_history(read_registration_csv(spark, a.landing), wh)
+        report = wh.read("raw", "registration_load_report")
+        rejected = [f"{f.file_name} ({f.bad_rows} bad rows)" for f in report.where("not loaded").orderBy("file_name").collect()]
+        if rejected:
+            sys.exit("rejected: " + ", ".join(rejected))
     elif a.command == "load-population":
         loaders.load_population_history(read_census_json(spark, a.landing, a.vintage_year), wh)
+    elif a.command == "load-geography":
+        loaders.load_geography(read_geography_csv(spark, a.landing), wh)
     elif a.command == "build":
         build.build_models(spark, _models(wh, a.geography, a.as_of_year), wh, a.select).show()
     elif a.command == "export":
@@ -88,7 +101,7 @@ def main(argv: list[str] | None = None) -> None:
     elif a.command == "refresh":
         refresh_on_arrival(spark, a.landing, a.warehouse, a.checkpoint,
                            wh.read("raw", "registration_loaded"), wh.read("raw", "population_loaded"),
-                           spark.read.parquet(a.geography), as_of_year=a.as_of_year,
+                           _geography(wh, a.geography), as_of_year=a.as_of_year,
                            landing_format="csv")
 
 

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from chargegap.__main__ import main
 from chargegap.session import new_run_folder
@@ -32,7 +33,8 @@ def test_pipeline_from_landed_files(spark):
 
     wh_root = new_run_folder(spark, "test-cli")
     geo = os.path.join(root, "state_geography.parquet")
-    main(["load-registrations", "--warehouse", wh_root, "--landing", f"{land}/registrations"])
+    with pytest.raises(SystemExit, match="rejected: "):  # some landed files hold malformed numbers
+        main(["load-registrations", "--warehouse", wh_root, "--landing", f"{land}/registrations"])
     main(["load-population", "--warehouse", wh_root, "--landing", f"{land}/census",
           "--vintage-year", str(int(good.vintage_year))])
     main(["load-stations", "--warehouse", wh_root, "--landing", f"{land}/stations",
@@ -48,6 +50,22 @@ def test_pipeline_from_landed_files(spark):
     assert kpis["total_stations"] == wh.read("raw", "station_loaded").select("station_id").distinct().count()
 
 
+def test_rejected_registration_file_is_named_and_geography_loads(spark):
+    root = data_dir("sf0.001")
+    land, wh_root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_run_folder(spark, "test-cli")
+    regs = pd.read_parquet(os.path.join(root, "registration_landing.parquet")).drop(columns=["file_name", "landed_at"])
+    # A made-up file in which every number is text.
+    regs.head(3).assign(**{regs.columns[-1]: "many", "year": "soon"}).to_csv(f"{land}/broken.csv", index=False)
+    with pytest.raises(SystemExit, match="broken.csv"):
+        main(["load-registrations", "--warehouse", wh_root, "--landing", land])
+    geography = pd.read_parquet(os.path.join(root, "state_geography.parquet"))
+    geography.to_csv(f"{land}/geography.csv", index=False)
+    main(["load-geography", "--warehouse", wh_root, "--landing", f"{land}/geography.csv"])
+    main(["build", "--warehouse", wh_root, "--as-of-year", "2026", "--select", "stations_by_region"])
+    loaded = Warehouse(spark, wh_root).read("curated", "state_geography")
+    assert sorted(r.state_fips for r in loaded.collect()) == sorted(geography.state_fips)
+
+
 def test_load_stations_skips_when_the_source_has_no_update(spark, capsys):
     root = data_dir("sf0.001")
     land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
