@@ -73,8 +73,9 @@ def plan_mix(sized: DataFrame, folder: str, weights: Sequence[int] = (1, 2, 3),
 
     The random order depends on ``content`` alone, so reruns agree however the input is split.
     Adds source_size, target and ``shards``, an array with one shard per copy taken.  A source
-    gives whole passes over its documents, then documents in random order up to its target,
-    and one more whose size comes nearest to what is left.  Documents are never cut, so a
+    gives whole passes over its documents, then documents in random order up to its target.
+    Where one does not fit, later documents in the same order that do fill the gap, and one
+    more whose size comes nearest to what is left.  Documents are never cut, so a
     source with few documents can miss its target by half a document.  Documents without
     words follow their neighbours in the order and add nothing.
     """
@@ -87,22 +88,41 @@ def plan_mix(sized: DataFrame, folder: str, weights: Sequence[int] = (1, 2, 3),
 
     rows = sized.withColumns({"mixed": F.xxhash64(F.lit(seed), "content"),
                              "more": F.xxhash64(F.lit(seed + 1), "content")})
-    ranked(rows, "start", piece("mixed", pieces_for(sized.count())), ["mixed", "more"], within=["source"],
-           size=F.col("size")).drop("mixed", "more", "content").write.parquet(f"{folder}/ordered")
-    rows = spark.read.parquet(f"{folder}/ordered").join(sources, F.col("source").eqNullSafe(F.col("of_source")))
+    pieces = pieces_for(sized.count())
+    ranked(rows, "start", piece("mixed", pieces), ["mixed", "more"], within=["source"],
+           size=F.col("size")).withColumn("piece", piece("mixed", pieces)).drop("mixed", "more", "content").write.parquet(
+        f"{folder}/ordered")
+    of_source = F.col("source").eqNullSafe(F.col("of_source"))
+    rows = spark.read.parquet(f"{folder}/ordered").join(sources.select("of_source", "rest"), of_source).drop("of_source")
     end = F.col("start") + F.col("size")
     fits = end <= F.col("rest")
-    missing = (rows.groupBy(F.col("source").alias("gap_source"))
-               .agg(F.max("rest").alias("gap_rest"), F.coalesce(F.max(F.when(fits, end)), F.lit(0)).alias("filled"))
-               .select("gap_source", (F.col("gap_rest") - F.col("filled")).alias("gap")))
-    off = F.abs(F.col("size") - F.col("gap"))
-    extra = (rows.where(~fits).join(missing, F.col("source").eqNullSafe(F.col("gap_source")))
-             .where(off < F.col("gap")).groupBy(F.col("source").alias("extra_source"))
+
+    def gap_after(rows: DataFrame, taken: Column, end: Column, rest: str, filled: str, gap: str) -> DataFrame:
+        """Add the size that the ``taken`` rows of the source fill, and what they leave of ``rest``."""
+        sums = rows.groupBy(F.col("source").alias("of_source")).agg(
+            F.coalesce(F.max(F.when(taken, end)), F.lit(0)).alias(filled), F.max(rest).alias("_rest"))
+        sums = sums.select("of_source", filled, (F.col("_rest") - F.col(filled)).alias(gap))
+        return rows.join(sums, of_source).drop("of_source")
+
+    rows = gap_after(rows, fits, end, "rest", "filled", "gap")
+    small = ~fits & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    ranked(rows, "later_start", F.col("piece"), ["start", "size"], within=["source"],
+           size=F.when(small, F.col("size")).otherwise(0)).drop("piece").write.parquet(f"{folder}/filled")
+    rows = spark.read.parquet(f"{folder}/filled")
+    later_end = F.col("later_start") + F.col("size")
+    fills = small & (later_end <= F.col("gap"))
+    rows = gap_after(rows, fills, later_end, "gap", "later_filled", "left")
+    off = F.abs(F.col("size") - F.col("left"))
+    extra = (rows.where(~fits & ~fills & (off < F.col("left"))).groupBy(F.col("source").alias("extra_source"))
              .agg(F.min(F.struct(off, "start")).getField("start").alias("extra_start")))
-    rows = rows.join(extra, F.col("source").eqNullSafe(F.col("extra_source")), "left")
-    one_more = fits | ((F.col("start") == F.col("extra_start")) & (F.col("size") > 0))
-    copies = F.col("passes") + F.when(F.coalesce(one_more, F.lit(False)), 1).otherwise(0)
-    block = lambda n: F.floor((n * F.col("source_size") + F.col("start")) / F.col("block_words"))
+    rows = rows.join(extra, F.col("source").eqNullSafe(F.col("extra_source")), "left").join(sources.drop("rest"), of_source)
+    one_more = ~fits & (F.col("start") == F.col("extra_start")) & (F.col("size") > 0)
+    # Place in the stream of what the source gives: documents that fill the gap close up to the others.
+    rows = rows.withColumn("place", F.when(fits, F.col("start")).when(fills, F.col("filled") + F.col("later_start"))
+                           .when(one_more, F.col("filled") + F.col("later_filled")))
+    copies = F.col("passes") + F.when(F.col("place").isNotNull(), 1).otherwise(0)
+    block = lambda n: F.floor((n * F.col("source_size") + F.when(
+        n == F.col("passes"), F.col("place")).otherwise(F.col("start"))) / F.col("block_words"))
     taken = F.transform(F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1)).otherwise(F.array().cast("array<bigint>")),
                         lambda n: F.get("shard_of", F.least(block(n), F.size("shard_of") - 1).cast("int")))
     return rows.select("key", "source", "size", "source_size", "target", taken.alias("shards"))
