@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from ..sources.tables import read_table
-from . import decontamination, language_id, line_dedup, mixing, near_duplicates, nearest, sharding, token_counts, url_filter, warc
+from . import decontamination, language_id, lexical_search, line_dedup, mixing, near_duplicates, nearest, sharding, token_counts, url_filter, warc
 
 # Capture time stated in archives; a fixed one makes reruns write equal records.
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
@@ -97,3 +97,9 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """Every document with the passages cut that an earlier document already has."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     return line_dedup.remove_repeated_passages(docs, new_run_folder(spark, "passages"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search(read_table(spark, root, "documents", ["doc_id", "text"]),
+                                 read_table(spark, root, "benchmark", ["item_id", "text"]))

@@ -111,3 +111,20 @@ def run_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     for i in range(length):
         total = total * _STEP + words.hashes[i:i + n]
     return mixed(total), words.text[:n] == words.text[length - 1:]
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes between each start and end.  Spans are in order and apart; they are
+    worked through in pieces, so that memory beyond the result stays small."""
+    out, first = np.zeros(len(start), np.uint64), 0
+    while first < len(start):
+        origin = start[first]
+        stop = max(first + 1, int(np.searchsorted(end, origin + SLICE_BYTES, side="right")))
+        piece = data[origin:end[stop - 1]]
+        power, inverse = _powers(1 << int(len(piece)).bit_length())
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_tables()[2][piece] * power[:len(piece)], out=sums[1:])
+        a, b = start[first:stop] - origin, end[first:stop] - origin
+        out[first:stop] = mixed((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64))
+        first = stop
+    return out
