@@ -1,17 +1,19 @@
 """Entry points: each job reads the tables under a data folder ``root`` and
 returns one result DataFrame.
 
-Jobs that publish tables write them below a fresh run folder under the
-session's ``spark.checkpoint.dir`` (a folder shared by the cluster) and return
-what they wrote, read back.  Model parameters used by the jobs: registration
+Jobs that publish tables return what they wrote, read back.  They write to the
+warehouse and published folder given to them, which last from run to run, or else
+to new folders under the session's ``spark.checkpoint.dir`` (shared by the cluster).  Model parameters used by the jobs: registration
 year 2024 and, for the yearly series, as-of year 2026.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import build, export, insights, loaders, loads, marts, quality, snapshots
+from .plans import build, dashboard, export, insights, loaders, loads, marts, quality, snapshots
 from .plans.models import Models
 from .session import new_run_folder
 from .sources.tables import read_table
@@ -30,8 +32,8 @@ def _models(spark: SparkSession, root: str) -> Models:
                               as_of_year=AS_OF_YEAR)
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_run_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, folder: str | None = None) -> Warehouse:
+    return Warehouse(spark, folder or new_run_folder(spark, "warehouse"))
 
 
 def _published_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,10 +107,11 @@ def registration_load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # -- model build and export ------------------------------------------------------
 
-def model_build(spark: SparkSession, root: str, select: list[str] | None = None) -> DataFrame:
+def model_build(spark: SparkSession, root: str, select: list[str] | None = None,
+                warehouse: str | None = None) -> DataFrame:
     """Build the staging views and the six marts in lineage order (optionally only
-    `select`); rows per model."""
-    return build.build_models(spark, _models(spark, root), _warehouse(spark), select)
+    `select`, from the other marts as stored); rows per model."""
+    return build.build_models(spark, _models(spark, root), _warehouse(spark, warehouse), select)
 
 
 def dashboard_export(spark: SparkSession, root: str) -> DataFrame:
@@ -127,13 +130,36 @@ def export_readback(spark: SparkSession, root: str) -> DataFrame:
     return export.export_readback(spark, marts_, out_dir)
 
 
-def publish_if_changed(spark: SparkSession, root: str) -> DataFrame:
-    """Export, then publish to a fresh published folder: the first publish of a
-    copy lists every record as added."""
+def publish_if_changed(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """Export, then replace the published copy if a dataset differs: records added and
+    removed.  The first publication adds every record."""
     marts_ = _all_marts(spark, root)
     out_dir = new_run_folder(spark, "export")
     export.dashboard_export(marts_, out_dir)
-    return export.publish_if_changed(spark, out_dir, new_run_folder(spark, "published"))
+    return export.publish_if_changed(spark, out_dir, published or new_run_folder(spark, "published"))
+
+
+def _run_snapshots(spark: SparkSession, root: str, wh: Warehouse, published: str) -> DataFrame:
+    loaders.load_registration_history(read_table(spark, root, "registration_landing"), wh)
+    loaders.load_population_history(read_table(spark, root, "census_landing"), wh)
+    loaders.load_geography(read_table(spark, root, "state_geography"), wh)
+    return dashboard.run_snapshots(read_table(spark, root, "station_landing"), wh, published, AS_OF_YEAR)
+
+
+def landing_to_dashboard(spark: SparkSession, root: str, warehouse: str | None = None,
+                         published: str | None = None) -> DataFrame:
+    """Load every source, then apply the landed snapshots one by one, rebuild after each and
+    publish what changed: a row per snapshot file."""
+    wh = _warehouse(spark, warehouse)
+    return _run_snapshots(spark, root, wh, published or f"{wh.root}/published")
+
+
+def warehouse_rollback(spark: SparkSession, root: str, date: dt.date | None = None) -> DataFrame:
+    """Apply all landed snapshots, then undo that of `date` (by default the last one): stations
+    per state before and after."""
+    wh = _warehouse(spark)
+    _run_snapshots(spark, root, wh, f"{wh.root}/published")
+    return dashboard.roll_back(wh, f"{wh.root}/published", date, AS_OF_YEAR)
 
 
 # -- staging -----------------------------------------------------------------------

@@ -16,28 +16,16 @@ from .models import ALL_MODELS, MART_MODELS, STAGING_MODELS, UPSTREAM, Models
 CUBE_MARTS = ("stations_by_state", "stations_by_city", "stations_over_time")
 
 
-def _lineage_order(selected: Sequence[str]) -> list[str]:
-    """The selected models, each after every model it reads."""
-    unknown = set(selected) - set(ALL_MODELS)
-    if unknown:
-        raise ValueError(f"unknown models: {sorted(unknown)}")
-    order: list[str] = []
-
-    def visit(name: str) -> None:
-        for upstream in UPSTREAM[name]:
-            visit(upstream)
-        if name not in order:
-            order.append(name)
-
-    for name in ALL_MODELS:
-        visit(name)
-    return [m for m in order if m in set(selected)]
-
-
 def _depth(name: str) -> int:
     return 1 + max((_depth(u) for u in UPSTREAM[name]), default=-1)
 
 
+def stations_built(warehouse: Warehouse) -> bool:
+    """Whether the last mart was built from the current version of the station table."""
+    stations, built = warehouse.current("raw", "station_loaded"), warehouse.current("analytics", MART_MODELS[-1])
+    return stations is not None and built is not None and built.label == str(stations.number)
+
+
 def build_models(spark: SparkSession, models: Models, warehouse: Warehouse,
                  select: Sequence[str] | None = None) -> DataFrame:
     """Build the models (all nine, or ``select``) and return (model, row_count).
@@ -49,23 +37,29 @@ def build_models(spark: SparkSession, models: Models, warehouse: Warehouse,
 
     The state, city and yearly marts come from one shared station rollup that is
     written to the curated layer, so the station rows are deduplicated once per
-    build rather than once per mart.
+    build rather than once per mart.  Marts are labelled with the number of the
+    warehouse's station table at the time.
     """
-    order = _lineage_order(ALL_MODELS if select is None else select)
+    unknown = set(select or ()) - set(ALL_MODELS)
+    if unknown:
+        raise ValueError(f"unknown models: {sorted(unknown)}")
+    order = [m for m in ALL_MODELS if select is None or m in select]  # lineage order
+    stations = warehouse.current("raw", "station_loaded")
+    label = str(stations.number) if stations else ""
     for name in MART_MODELS:
         if name not in order and warehouse.exists("analytics", name):
             models.overrides[name] = warehouse.read("analytics", name)
 
     if any(m in order for m in CUBE_MARTS):
         models.overrides["station_cube"] = warehouse.replace(
-            models.get("station_cube"), "curated", "station_cube")
+            models.get("station_cube"), "curated", "station_cube", label)
 
     def publish(name: str) -> None:
         if name in STAGING_MODELS:
             models.get(name).createOrReplaceTempView(name)
             models.overrides[name] = spark.table(name)
         else:
-            models.overrides[name] = warehouse.replace(models.get(name), "analytics", name)
+            models.overrides[name] = warehouse.replace(models.get(name), "analytics", name, label)
 
     # Models of the same lineage depth read nothing from each other, so their
     # writes run as concurrent Spark jobs.
@@ -74,7 +68,7 @@ def build_models(spark: SparkSession, models: Models, warehouse: Warehouse,
         with ThreadPoolExecutor(max_workers=max(1, len(level))) as pool:
             list(pool.map(publish, level))
 
-    counts = []
+    counts = [spark.createDataFrame([], "model string, row_count bigint")]
     for name in order:
         if name == "stg_stations" and "station_cube" in models.overrides:
             rows = models.overrides["station_cube"].agg(F.sum("n"))

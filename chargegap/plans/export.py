@@ -117,7 +117,7 @@ def written_records(spark: SparkSession, out_dir: str) -> DataFrame:
     return out
 
 
-def read_exported(spark: SparkSession, out_dir: str, dataset: str, schema: StructType) -> DataFrame:
+def read_exported(spark: SparkSession, out_dir: str, dataset: str, schema: StructType | str) -> DataFrame:
     """An exported dataset read back with an explicit schema (dates as text)."""
     return spark.read.schema(schema).json(dataset_path(out_dir, dataset))
 
@@ -176,6 +176,13 @@ def export_readback(spark: SparkSession, marts: dict[str, DataFrame], out_dir: s
     return out
 
 
+def is_published(spark: SparkSession, published_dir: str) -> bool:
+    """Whether a publication has completed: the headline figures are written last."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(dataset_path(published_dir, list(DATASETS)[-1]))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def export_changes(spark: SparkSession, new_dir: str, published_dir: str | None) -> DataFrame:
     """Records added and removed between a new export and the published one
     (everything is added when nothing is published yet)."""

@@ -15,18 +15,17 @@ landing table), so the same code serves files and tables.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (is_plain_integer, iso_timestamp_utc, lenient_date, lenient_double,
                          lenient_long, pad_fips, split_connectors, strip_whitespace)
-from ..sources.schemas import STATION_LOADED
+from ..sources.schemas import STATION_COUNTRY, STATION_FUEL, STATION_LOADED
 from .quality import registration_row_is_bad
 
-# Source scope of the station feed: electric stations in the US.
-STATION_FUEL = "ELEC"
-STATION_COUNTRY = "US"
 # Census FIPS codes left out of population (the territory).
 EXCLUDED_FIPS = ("72",)
 
@@ -88,18 +87,47 @@ def type_station_rows(landing: DataFrame, ingested_at: _dt.datetime) -> DataFram
     ).select(*[F.col(f.name).cast(f.dataType) for f in STATION_LOADED.fields])
 
 
+class LandedFile(NamedTuple):
+    name: str
+    date: _dt.date | None
+    landed_at: _dt.datetime
+
+
+def landed_files(landing: DataFrame) -> list[LandedFile]:
+    """The snapshot files of a landing table by name date (without one first), then name.  Reads
+    the file columns only and brings one row for each file to the driver."""
+    rows = landing.groupBy("snapshot_file").agg(snapshot_date("snapshot_file"), F.min("landed_at")).collect()
+    return sorted((LandedFile(*r) for r in rows), key=lambda f: (f.date or _dt.date.min, f.name))
+
+
+def rows_of_files(landing: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Rows of the named files.  The names are literals, so that the scan skips other files."""
+    return landing.where(F.col("snapshot_file").isin(list(names)))
+
+
+def files_of_day(files: Iterable[LandedFile], date: _dt.date | None) -> list[str]:
+    return [f.name for f in files if date is not None and f.date == date]
+
+
+def newest_date(files: Iterable[LandedFile]) -> _dt.date | None:
+    return max((f.date for f in files if f.date), default=None)
+
+
 def latest_snapshot_rows(landing: DataFrame) -> DataFrame:
-    """Rows of the snapshot file whose name carries the latest date, whatever
-    its landing time.  The latest date is a scalar subquery over the file-name
-    column alone, evaluated once before the scan of the rows."""
-    newest = landing.select(F.max(snapshot_date("snapshot_file"))).scalar()
-    return landing.where(snapshot_date("snapshot_file") == newest)
+    """Rows of the snapshot whose file name carries the latest date, whatever its landing
+    time."""
+    files = landed_files(landing)
+    return rows_of_files(landing, files_of_day(files, newest_date(files)))
+
+
+def typed_snapshot(landing: DataFrame, ingested_at: _dt.datetime | None = None) -> DataFrame:
+    """The rows that a load of these landed rows writes."""
+    return type_station_rows(filter_source_scope(landing), ingested_at or utc_now())
 
 
 def station_snapshot_batch(landing: DataFrame, ingested_at: _dt.datetime | None = None) -> DataFrame:
     """The typed rows that a load of the newest landed snapshot writes."""
-    rows = filter_source_scope(latest_snapshot_rows(landing))
-    return type_station_rows(rows, ingested_at or utc_now())
+    return typed_snapshot(latest_snapshot_rows(landing), ingested_at)
 
 
 def station_load_rejects(landing: DataFrame) -> DataFrame:

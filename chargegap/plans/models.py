@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from ..sources.warehouse import Warehouse
 from . import marts, staging
 
 STAGING_MODELS = ("stg_stations", "stg_registrations", "stg_population")
@@ -52,6 +53,11 @@ class Models:
                    read_table(spark, root, "population_loaded"),
                    read_table(spark, root, "state_geography"), **params)
 
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse, **params) -> "Models":
+        return cls(*[warehouse.read("raw", n) for n in ("station_loaded", "registration_loaded", "population_loaded")],
+                   warehouse.read("curated", "state_geography"), **params)
+
     def get(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]

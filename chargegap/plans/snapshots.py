@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ..functions import flag_dc_fast, lenient_long, split_connectors
 from ..operators import multiset_diff
 from ..sources.schemas import STATION_TEXT_COLUMNS
-from .loads import filter_source_scope, snapshot_date
+from .loads import (files_of_day, filter_source_scope, landed_files, newest_date, rows_of_files,
+                    snapshot_date)
 
 
 def _files_by_date(landing: DataFrame) -> DataFrame:
@@ -25,18 +26,13 @@ def snapshot_diff(landing: DataFrame, new_file: str | None = None,
                   old_file: str | None = None) -> DataFrame:
     """Rows added and removed between two snapshots, as whole text rows with
     repeats counted.  By default the snapshots with the latest and the second
-    latest name dates; each side is a filter on the file column (scalar
-    subqueries pick the default dates), so only the two files are read."""
-    rows = landing.select("snapshot_file", *STATION_TEXT_COLUMNS)
-    day = snapshot_date("snapshot_file")
-    dates = landing.select(day.alias("d"))
-    latest = dates.select(F.max("d")).scalar()
-    second = dates.where(F.col("d") < latest).select(F.max("d")).scalar()
-    new_side = F.col("snapshot_file") == new_file if new_file is not None else day == latest
-    old_side = F.col("snapshot_file") == old_file if old_file is not None else day == second
-    new = rows.where(new_side).select(*STATION_TEXT_COLUMNS)
-    old = rows.where(old_side).select(*STATION_TEXT_COLUMNS)
-    return multiset_diff(new, old, STATION_TEXT_COLUMNS)
+    latest name dates.  Each side reads only the rows of its own files."""
+    files = landed_files(landing) if new_file is None or old_file is None else []
+    latest = newest_date(files)
+    second = newest_date(f for f in files if f.date and f.date < latest)
+    new = rows_of_files(landing, [new_file] if new_file is not None else files_of_day(files, latest))
+    old = rows_of_files(landing, [old_file] if old_file is not None else files_of_day(files, second))
+    return multiset_diff(new.select(*STATION_TEXT_COLUMNS), old.select(*STATION_TEXT_COLUMNS), STATION_TEXT_COLUMNS)
 
 
 def snapshot_churn_by_state(landing: DataFrame) -> DataFrame:

@@ -4,51 +4,91 @@ the typing rules of the loads decide what parses."""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import REGISTRATION_TEXT_COLUMNS, STATE_GEOGRAPHY, STATION_TEXT_COLUMNS
+from .schemas import (REGISTRATION_TEXT_COLUMNS, STATE_GEOGRAPHY, STATION_COUNTRY, STATION_FUEL,
+                      STATION_TEXT_COLUMNS)
 
 
-def _csv_text(spark: SparkSession, path: str, columns: list[str], file_col: str) -> DataFrame:
+def plain_paths(spark: SparkSession, addresses: Sequence[str]) -> list[str]:
+    """Paths to read from file addresses as Spark reports them, in which blanks and other
+    characters are encoded.  Characters that would match several files are escaped."""
+    jvm = spark.sparkContext._jvm
+    plain = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(a)).toString() for a in addresses]
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in plain]
+
+
+def _first_line(spark: SparkSession, address: str) -> str:
+    """The first line of a text file, compressed or not, without reading the rest."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def column_name(heading: str) -> str:
+    """``EV Level1 EVSE Num`` as ``ev_level1_evse_num``: a heading of the source or of the table
+    gives the table's column."""
+    return re.sub(r"[^0-9a-z]+", "_", heading.lower()).strip("_")
+
+
+def _csv_text(spark: SparkSession, path: str | list[str], columns: list[str], file_col: str,
+              absent: Mapping[str, str] | None = None) -> DataFrame:
     """All CSV files at ``path`` as text rows, every value bound by its own file's header.
 
-    A column that a file's header lacks is NULL; an empty field of a present column is ''.
-    Files are read together where their headers agree, so an archive takes one scan for each
-    distinct header.
+    An empty field of a present column is ''.  A column that a file's header lacks is NULL, or
+    the value that ``absent`` gives for it.  Files are read together where their headers agree,
+    so an archive takes one scan for each distinct header.
     """
     # With a header, Spark names columns from one file and binds the others by position, so
     # files are grouped by their first line before they are read.  Quoted fields may hold
     # commas, doubled quotes and line breaks.
-    first = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"),
-                                         F.col("_metadata.file_block_start").alias("at"), "value")
-    headers = (first.where("at = 0").groupBy("file").agg(F.first("value").alias("header"))
-               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-               .orderBy("header").collect())
+    files = sorted(spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda f: _first_line(spark, f), files))
+    groups = defaultdict(list)
+    for header, file in zip(headers, files):
+        groups[header].append(file)
     parts = []
-    for group in headers:
+    for same in groups.values():
         raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-               .option("inferSchema", False).csv(group.files))
-        present = {c.strip().lstrip("\ufeff"): c for c in raw.columns}
-        picked = [F.coalesce(F.col(f"`{present[c]}`"), F.lit("")).alias(c) if c in present
-                  else F.lit(None).cast("string").alias(c) for c in columns]
-        parts.append(raw.select(F.col("_metadata.file_name").alias(file_col),
-                                F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                                .alias("landed_at"), *picked))
+               .option("inferSchema", False).csv(plain_paths(spark, same)))
+        names = [column_name(c) for c in raw.columns]
+        values = raw.toDF(*[f"c{i}" for i in range(len(names))])
+        picked = [F.coalesce(F.col(f"c{names.index(c)}"), F.lit("")).alias(c) if c in names
+                  else F.lit((absent or {}).get(c)).cast("string").alias(c) for c in columns]
+        parts.append(values.select(F.url_decode(F.replace(F.element_at(F.split("_metadata.file_path", "/"), -1),
+                                                          F.lit("+"), F.lit("%2B"))).alias(file_col),
+                                   F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                                   .alias("landed_at"), *picked))
     if not parts:
         kinds = [f"{file_col} string", "landed_at timestamp_ntz", *[f"{c} string" for c in columns]]
         return spark.createDataFrame([], ", ".join(kinds))
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landed station CSV files as text rows with ``snapshot_file`` and ``landed_at``."""
-    return _csv_text(spark, path, STATION_TEXT_COLUMNS, "snapshot_file")
+def read_station_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Landed station CSV files as text rows with ``snapshot_file`` and ``landed_at``.  Headings
+    may be those of the source's download or of the table.  A file without a fuel or country
+    column was requested for electric US stations only."""
+    return _csv_text(spark, path, STATION_TEXT_COLUMNS, "snapshot_file",
+                     {"fuel_type_code": STATION_FUEL, "country": STATION_COUNTRY})
 
 
-def read_registration_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_registration_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Landed registration CSV files as text rows with ``file_name``."""
     return _csv_text(spark, path, REGISTRATION_TEXT_COLUMNS, "file_name")
 

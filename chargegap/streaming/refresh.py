@@ -3,11 +3,11 @@
 A file stream over the landing folder feeds ``foreachBatch``.  Each
 micro-batch applies only its newest snapshot (by the date in the file name),
 and only when that date is later than the snapshot already applied, by this stream
-or by a batch load; the applied date is kept in a small table beside the station
-table.  Applying a snapshot replaces the station table and rebuilds the models; a
-run that stopped during the build is followed by the build alone.  The stream's checkpoint
-records which files were processed, so a restart resumes after the last one and
-a run with no new file changes nothing.
+or by a batch load; the date is the label of the station table's version.  Applying
+a snapshot replaces the station table and rebuilds the models; a run that stopped
+during the build is followed by the build alone.  The stream's checkpoint records
+which files were processed, so a restart resumes after the last one and a run with
+no new file changes nothing.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.build import build_models
-from ..plans.loaders import BUILT_TABLE, record_snapshot, recorded_snapshot
-from ..plans.loads import filter_source_scope, snapshot_date, type_station_rows, utc_now
+from ..plans.build import build_models, stations_built
+from ..plans.loaders import applied_snapshots, apply_snapshot
+from ..plans.loads import files_of_day, landed_files, newest_date, rows_of_files, snapshot_date
 from ..plans.models import Models
-from ..sources.landing import read_station_csv
+from ..sources.landing import plain_paths, read_station_csv
 from ..sources.schemas import STATION_LANDING
 from ..sources.warehouse import Warehouse
 
@@ -32,24 +32,13 @@ def apply_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse,
                 ingested_at: _dt.datetime | None = None) -> bool:
     """Apply the newest snapshot of one micro-batch, then bring the models up to date;
     False when the station table stays as it is."""
-    dated = batch.withColumn("_snapshot_date", snapshot_date("snapshot_file"))
-    newest = dated.agg(F.max("_snapshot_date")).first()[0]
-    current = recorded_snapshot(warehouse)
-    applies = newest is not None and (current is None or newest > current)
-    if applies:
-        rows = filter_source_scope(dated.where(F.col("_snapshot_date") == F.lit(newest)))
-        typed = type_station_rows(rows.drop("_snapshot_date"), ingested_at or utc_now())
-        applies = not typed.isEmpty()
-    if applies:
-        warehouse.create_layers()
-        warehouse.replace(typed, "raw", "station_loaded")
-        record_snapshot(warehouse, newest)
-        current = newest
-    if current is not None and recorded_snapshot(warehouse, BUILT_TABLE) != current:
+    files = landed_files(batch)
+    newest = newest_date(files)
+    applies = apply_snapshot(warehouse, rows_of_files(batch, files_of_day(files, newest)), newest, ingested_at)
+    if applied_snapshots(warehouse) and not stations_built(warehouse):
         models = Models(warehouse.read("raw", "station_loaded"), registration_loaded, population_loaded,
                         state_geography, as_of_year=as_of_year)
         build_models(spark, models, warehouse)
-        record_snapshot(warehouse, current, BUILT_TABLE)
     return applies
 
 
@@ -107,4 +96,4 @@ def _newest_csv_files(spark: SparkSession, arrivals: DataFrame) -> DataFrame | N
     if newest is None:
         return None
     paths = [r.path for r in files.where(snapshot_date("snapshot_file") == F.lit(newest)).collect()]
-    return read_station_csv(spark, paths)
+    return read_station_csv(spark, plain_paths(spark, paths))

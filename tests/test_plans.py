@@ -42,8 +42,8 @@ def test_yearly_bound_is_a_date_range(spark):
 def test_scope_filter_is_pushed_to_parquet(spark):
     landing = read_table(spark, data_dir(ROOT), "station_landing")
     text = loads.station_snapshot_batch(landing)._jdf.queryExecution().sparkPlan().toString()
-    assert "PushedFilters: [IsNotNull(fuel_type_code), IsNotNull(country), EqualTo(fuel_type_code,ELEC), " \
-           "EqualTo(country,US)]" in text
+    pushed = text.split("PushedFilters:")[1].split("]")[0]
+    assert "EqualTo(fuel_type_code,ELEC)" in pushed and "EqualTo(country,US)" in pushed
 
 
 def test_quality_reports_read_only_needed_columns(spark):
@@ -62,10 +62,16 @@ def test_partitioned_landing_is_pruned_to_the_newest_snapshot(spark):
     batch = loads.station_snapshot_batch(landing)
     batch.collect()
     text = batch._jdf.queryExecution().executedPlan().toString()
-    # The newest date is a scalar subquery over the partition column, applied
-    # as a partition filter of the row scan.
-    assert "PartitionFilters: [(cast(gettimestamp(regexp_extract(snapshot_file" in text
-    assert "Subquery" in text
+    assert "PartitionFilters: [isnotnull(snapshot_file" in text and "= stations_20260307.csv)]" in text
+
+
+def test_only_the_needed_snapshots_are_read(spark):
+    from chargegap.plans import snapshots
+    landing = read_table(spark, data_dir(ROOT), "station_landing")
+    assert "EqualTo(snapshot_file,stations_20260307.csv)" in plan(loads.station_snapshot_batch(landing))
+    text = plan(snapshots.snapshot_diff(landing))
+    assert "EqualTo(snapshot_file,stations_20260307.csv)" in text
+    assert "EqualTo(snapshot_file,stations_20260306.csv)" in text
 
 
 def test_no_job_pairs_all_rows(spark):

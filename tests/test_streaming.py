@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chargegap.session import new_run_folder
 from chargegap.sources.tables import read_table
-from chargegap.plans.loaders import APPLIED_TABLE, load_station_snapshot
+from chargegap.plans.loaders import load_station_snapshot
 from chargegap.streaming import refresh as stream
 from chargegap.streaming import refresh_on_arrival
 from chargegap.sources.warehouse import Warehouse
@@ -46,8 +46,7 @@ def test_refresh_applies_newest_and_skips_late_older_files(spark):
     land_file("stations_20260307.csv")
     after = rows_of_spark(refresh().drop("_ingested_at"))
     assert len(after) == expected("stations_20260307.csv")
-    applied = wh.read("raw", APPLIED_TABLE).first().snapshot_date
-    assert str(applied) == "2026-03-07"
+    assert wh.current("raw", "station_loaded").label == "2026-03-07"
 
     # A late re-landing of an older day is skipped; a run with no new file changes nothing.
     land_file("stations_20260306.csv")
