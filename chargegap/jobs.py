@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import build, dashboard, export, insights, loaders, loads, marts, quality, snapshots
+from .plans import (build, checks, cities, dashboard, export, history, insights, loaders, loads, marts, places,
+                    quality, snapshots)
 from .plans.models import Models
 from .session import new_run_folder
 from .sources.tables import read_table
@@ -463,3 +464,45 @@ def connector_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
 def station_closures(spark: SparkSession, root: str) -> DataFrame:
     """Stations last seen in one snapshot and gone from every later one, per state and day."""
     return snapshots.station_closures(read_table(spark, root, "station_landing"))
+
+
+# -- history, places and cities -------------------------------------------------------------
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each station's data with the dates between which it held, as a table."""
+    return _warehouse(spark).replace(history.station_history(read_table(spark, root, "station_landing")),
+                                     "curated", "station_history")
+
+
+def distance_to_fast_charging(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from every station without fast charging to the nearest open one that has it."""
+    return places.distance_to_fast_charging(_mart(spark, root, "stg_stations"), new_run_folder(spark, "distances"))
+
+
+def misplaced_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Stations whose `k` nearest neighbours are all in other states."""
+    return places.misplaced_stations(_mart(spark, root, "stg_stations"), new_run_folder(spark, "misplaced"), k)
+
+
+def station_map_tiles(spark: SparkSession, root: str, first_zoom: int = places.FIRST_ZOOM,
+                      last_zoom: int = places.LAST_ZOOM) -> DataFrame:
+    """Station counts per map tile and zoom level."""
+    return places.station_map_tiles(_mart(spark, root, "stg_stations"), first_zoom, last_zoom)
+
+
+def city_density(spark: SparkSession, root: str) -> DataFrame:
+    """City density mart: stations, open stations and level-2 ports per 100,000 residents."""
+    density = cities.city_density(_mart(spark, root, "stations_by_city"), read_table(spark, root, "city_population"))
+    return _warehouse(spark).replace(density, "analytics", "city_density")
+
+
+def expansion_plan(spark: SparkSession, root: str, budget: int = 10000) -> DataFrame:
+    """Where `budget` new stations relieve most residents per station."""
+    return cities.expansion_plan(_mart(spark, root, "stations_by_city"), read_table(spark, root, "city_population"), budget)
+
+
+def model_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Build all models, then test the views and tables as built."""
+    m = _models(spark, root)
+    build.build_models(spark, m, _warehouse(spark))
+    return checks.model_tests({name: m.get(name) for name in checks.KEYS}, read_table(spark, root, "state_geography"))

@@ -8,10 +8,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources.schemas import STATION_TEXT_COLUMNS
 from ..sources.warehouse import Version, Warehouse
 from .build import build_models
 from .loads import (census_load_report, files_of_day, landed_files, newest_date, population_history,
-                    registration_history, rows_of_files, strict_registration_batch, typed_snapshot)
+                    registration_history, rows_of_files, snapshot_date, strict_registration_batch, type_station_rows,
+                    typed_snapshot, utc_now)
 from .models import Models
 from .quality import registration_load_rejects
 
@@ -83,6 +85,19 @@ def load_station_snapshot(spark: SparkSession, landing: DataFrame, warehouse: Wa
     return stations
 
 
+def load_station_texts(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the archive of landed station texts, every value as its file has it."""
+    return warehouse.replace(landing.select("snapshot_file", *STATION_TEXT_COLUMNS), "raw", "station_texts")
+
+
+def load_station_archive(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the archive of dated snapshots: all landed rows, typed as in a daily load, with the
+    date in their file's name."""
+    dated = landing.withColumn("snapshot_date", snapshot_date("snapshot_file"))
+    return warehouse.replace(type_station_rows(dated, utc_now(), "snapshot_date").drop("_ingested_at"), "raw",
+                             "station_archive")
+
+
 def load_registration_history(landing: DataFrame, warehouse: Warehouse,
                               ingested_at: _dt.datetime | None = None) -> DataFrame:
     """Apply every landed registration file; each year present in the result

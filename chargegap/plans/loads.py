@@ -69,13 +69,13 @@ STATION_TYPED_FIELDS = {
 }
 
 
-def type_station_rows(landing: DataFrame, ingested_at: _dt.datetime) -> DataFrame:
+def type_station_rows(landing: DataFrame, ingested_at: _dt.datetime, *kept: str) -> DataFrame:
     """Type landed station text: lenient numbers, dates and timestamps (a bad
     value gives NULL and the row stays), connector tokens split on whitespace,
-    text fields as given."""
+    text fields as given.  The columns ``kept`` go before them."""
     typed = {name: rule(F.col(src)) for name, (src, rule) in STATION_TYPED_FIELDS.items()}
     return landing.select(
-        typed["station_id"].alias("station_id"), "station_name", "city", "state", "zip",
+        *kept, typed["station_id"].alias("station_id"), "station_name", "city", "state", "zip",
         typed["latitude"].alias("latitude"), typed["longitude"].alias("longitude"),
         typed["ev_level1_evse_num"].alias("ev_level1_evse_num"),
         typed["ev_level2_evse_num"].alias("ev_level2_evse_num"),
@@ -84,7 +84,7 @@ def type_station_rows(landing: DataFrame, ingested_at: _dt.datetime) -> DataFram
         "status_code", typed["open_date"].alias("open_date"),
         typed["updated_at"].alias("updated_at"),
         ntz_literal(ingested_at).alias("_ingested_at"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in STATION_LOADED.fields])
+    ).select(*kept, *[F.col(f.name).cast(f.dataType) for f in STATION_LOADED.fields])
 
 
 class LandedFile(NamedTuple):

@@ -46,6 +46,8 @@ CENSUS_LANDING = _schema(("vintage_year", I), ("fetched_at", TS), ("http_status"
 POPULATION_LOADED = _schema(("state_fips", S), ("state_name", S), ("year", I), ("population", L),
                             ("_ingested_at", TS))
 
+CITY_POPULATION = _schema(("state", S), ("city", S), ("year", I), ("population", L))
+
 STATE_GEOGRAPHY = _schema(("state", S), ("state_name", S), ("state_fips", S), ("region", S),
                           ("area_sq_miles", L))
 
@@ -58,6 +60,7 @@ TABLES: dict[str, StructType] = {
     "registration_loaded": REGISTRATION_LOADED,
     "census_landing": CENSUS_LANDING,
     "population_loaded": POPULATION_LOADED,
+    "city_population": CITY_POPULATION,
     "state_geography": STATE_GEOGRAPHY,
     "source_checks": SOURCE_CHECKS,
 }
