@@ -4,6 +4,7 @@ the typing rules of the loads decide what parses."""
 
 from __future__ import annotations
 
+import csv
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -53,9 +54,8 @@ def _csv_text(spark: SparkSession, path: str | list[str], columns: list[str], fi
     the value that ``absent`` gives for it.  Files are read together where their headers agree,
     so an archive takes one scan for each distinct header.
     """
-    # With a header, Spark names columns from one file and binds the others by position, so
-    # files are grouped by their first line before they are read.  Quoted fields may hold
-    # commas, doubled quotes and line breaks.
+    # Spark binds the columns of all files it reads together by position, so files are grouped
+    # by their first line.  Quoted fields may hold commas, doubled quotes and line breaks.
     files = sorted(spark.read.text(path).inputFiles())
     with ThreadPoolExecutor(max_workers=16) as pool:
         headers = list(pool.map(lambda f: _first_line(spark, f), files))
@@ -63,15 +63,15 @@ def _csv_text(spark: SparkSession, path: str | list[str], columns: list[str], fi
     for header, file in zip(headers, files):
         groups[header].append(file)
     parts = []
-    for same in groups.values():
-        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-               .option("inferSchema", False).csv(plain_paths(spark, same)))
-        names = [column_name(c) for c in raw.columns]
-        values = raw.toDF(*[f"c{i}" for i in range(len(names))])
+    for header, same in groups.items():
+        names = [column_name(c) for c in next(csv.reader([header]), [])]
+        if not names:
+            continue
+        values = (spark.read.schema(", ".join(f"c{i} string" for i in range(len(names)))).option("header", True)
+                  .option("multiLine", True).option("escape", '"').csv(plain_paths(spark, same)))
         picked = [F.coalesce(F.col(f"c{names.index(c)}"), F.lit("")).alias(c) if c in names
                   else F.lit((absent or {}).get(c)).cast("string").alias(c) for c in columns]
-        parts.append(values.select(F.url_decode(F.replace(F.element_at(F.split("_metadata.file_path", "/"), -1),
-                                                          F.lit("+"), F.lit("%2B"))).alias(file_col),
+        parts.append(values.select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(file_col),
                                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
                                    .alias("landed_at"), *picked))
     if not parts:
