@@ -280,6 +280,8 @@ def bi_state_metrics(spark: SparkSession, root: str) -> DataFrame:
 def state_profile(spark: SparkSession, root: str, states: list[str] | None = None) -> DataFrame:
     """State drill-down cards (all states, or `states`)."""
     m = _models(spark, root)
+    # Three marts start from this one, so it is built once and read back.
+    m.overrides["stations_by_state"] = _warehouse(spark).replace(m.get("stations_by_state"), "analytics", "stations_by_state")
     return insights.state_profile(m.get("stations_by_state"), m.get("station_density"),
                                   m.get("adoption_vs_infrastructure"), states)
 

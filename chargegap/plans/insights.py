@@ -82,14 +82,11 @@ def kpi_labels(kpis: DataFrame) -> DataFrame:
 def mean_gap_by_region(adoption: DataFrame, geography: DataFrame) -> DataFrame:
     """Unweighted mean of state vehicles-per-station per region, plus a
     nationwide row (region NULL) over every state, matched or not."""
-    def summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        g = df.groupBy(*keys) if keys else df.groupBy()
-        return g.agg(F.count("evs_per_station").alias("states"),
-                     exact_mean("evs_per_station").alias("mean_evs_per_station"))
-
-    regional = summary(_with_region(adoption, geography), ["region"])
-    national = summary(adoption, []).select(F.lit(None).cast("string").alias("region"), "*")
-    return regional.unionByName(national)
+    placed = adoption.select("state", "evs_per_station").join(geography.select("state", "region"), "state", "left")
+    both = placed.groupingSets([["region"], []], "region").agg(
+        F.grouping_id().alias("_nationwide"), F.count("evs_per_station").alias("states"),
+        exact_mean("evs_per_station").alias("mean_evs_per_station"))
+    return both.where("_nationwide = 1 or region is not null").drop("_nationwide")
 
 
 def _with_region(df: DataFrame, geography: DataFrame) -> DataFrame:
@@ -177,10 +174,9 @@ def open_rate(by_state: DataFrame) -> DataFrame:
     """Open share per state, and the best-to-worst spread on every row."""
     pct = scaled_ratio("open_stations", "total_stations", 100, 1)
     rated = by_state.select("state", "open_stations", "total_stations", pct.alias("open_pct"))
-    exact = F.col("open_pct").cast("decimal(20,1)")
-    spread = rated.select((F.max(exact) - F.min(exact)).cast("double")).scalar()
-    return rated.select("state", "open_stations", "total_stations", "open_pct",
-                        spread.alias("spread_pct"))
+    exact, all_states = F.col("open_pct").cast("decimal(20,1)"), Window.partitionBy(F.lit(1))
+    spread = F.max(exact).over(all_states) - F.min(exact).over(all_states)
+    return rated.withColumn("spread_pct", spread.cast("double"))
 
 
 # -- rankings ----------------------------------------------------------------------------

@@ -111,7 +111,7 @@ def duplicate_station_report(station_loaded: DataFrame) -> DataFrame:
     per_id = whole.groupBy("station_id").agg(
         F.sum("_copies").alias("row_count"),
         F.count(F.lit(1)).alias("_distinct_rows"),
-        F.count_distinct("_ingested_at").alias("loads"),
+        F.size(F.collect_set("_ingested_at")).alias("loads"),
         F.max("_ingested_at").alias("newest_ingested_at"))
     return per_id.where(F.col("row_count") > 1).select(
         "station_id", F.col("row_count").cast("bigint"), F.col("loads").cast("bigint"),
@@ -143,14 +143,13 @@ def connector_mix_by_state(station_loaded: DataFrame) -> DataFrame:
     """Per state (as stored) and connector token (exact), the current stations
     offering it and their share of the state's current stations."""
     kept = current_station_rows(station_loaded, "ev_connector_types").select("state", "ev_connector_types")
-    totals = kept.groupBy("state").agg(F.count(F.lit(1)).alias("state_stations"))
-    tokens = kept.select("state", F.explode(F.array_distinct(
-        F.filter("ev_connector_types", lambda t: t.isNotNull()))).alias("token"))
+    # A NULL token stands for the station itself, so that one aggregate counts both.
+    tokens = kept.select("state", F.explode(F.array_distinct(F.concat(
+        F.coalesce("ev_connector_types", F.array().cast("array<string>")), F.array(F.lit(None).cast("string"))))).alias("token"))
     per = tokens.groupBy("state", "token").agg(F.count(F.lit(1)).alias("stations"))
-    j = per.join(totals, per["state"].eqNullSafe(totals["state"]), "inner").select(
-        per["state"], "token", "stations", "state_stations")
-    return j.select("state", "token", "stations",
-                    scaled_ratio("stations", "state_stations", 100, 1).alias("share_pct"))
+    total = F.max(F.when(F.col("token").isNull(), F.col("stations"))).over(Window.partitionBy("state"))
+    return per.withColumn("state_stations", total).where("token is not null").select(
+        "state", "token", "stations", scaled_ratio("stations", "state_stations", 100, 1).alias("share_pct"))
 
 
 def approx_distinct_cities(stations: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -37,32 +37,31 @@ def snapshot_diff(landing: DataFrame, new_file: str | None = None,
 
 def snapshot_churn_by_state(landing: DataFrame) -> DataFrame:
     """Per snapshot (after the first) and state: stations added, removed and
-    with a changed set of status codes since the previous snapshot date."""
-    scoped = filter_source_scope(landing).where(F.trim(F.col("id")) != "")
-    files = _files_by_date(landing)
-    per_id = (scoped.join(files, "snapshot_file", "inner")
-              .groupBy("_seq", "snapshot_date", F.trim("id").alias("sid"))
-              .agg(F.min("state").alias("state"),
-                   F.array_sort(F.collect_set(F.struct("status_code"))).alias("statuses")))
-    cur = per_id.select("_seq", "snapshot_date", "sid", "state", "statuses")
-    prev = per_id.select((F.col("_seq") + 1).alias("_seq"), "sid",
-                         F.col("state").alias("prev_state"),
-                         F.col("statuses").alias("prev_statuses"))
-    dates = files.select("_seq", "snapshot_date").distinct()
-    first_seq = files.select(F.min("_seq")).scalar()
-    j = cur.join(prev, ["_seq", "sid"], "full_outer").where(F.col("_seq") > first_seq)
-    j = j.drop("snapshot_date").join(dates, "_seq", "inner")
-    added = F.col("prev_statuses").isNull()
-    removed = F.col("statuses").isNull()
-    changed = ~added & ~removed & (F.col("statuses") != F.col("prev_statuses"))
-    # A removed station is counted under the state it had the day before.
-    state = F.when(removed, F.col("prev_state")).otherwise(F.col("state"))
-    classified = j.select("snapshot_date", state.alias("state"), added.alias("a"),
-                          removed.alias("r"), changed.alias("c"))
-    agg = classified.groupBy("snapshot_date", "state").agg(
-        F.count_if("a").alias("added"), F.count_if("r").alias("removed"),
-        F.count_if("c").alias("status_changed"))
-    return agg.where((F.col("added") + F.col("removed") + F.col("status_changed")) > 0)
+    with a changed set of status codes since the previous snapshot date.  A removed
+    station counts under the state it had the day before."""
+    dates = sorted({f.date for f in landed_files(landing)}, key=lambda d: (d is not None, d))
+    days = landing.sparkSession.createDataFrame(
+        list(zip(dates, range(len(dates)), [*dates[1:], None])), "snapshot_date date, day int, next_date date")
+    scoped = filter_source_scope(landing).where(F.trim("id") != "").select(
+        F.trim("id").alias("sid"), snapshot_date("snapshot_file").alias("date"), "state", "status_code")
+    # One shuffle by station serves the daily state of each and the comparison of its days.
+    per_id = scoped.repartition("sid").groupBy("sid", "date").agg(
+        F.min("state").alias("state"), F.array_sort(F.collect_set(F.struct("status_code"))).alias("statuses"))
+    per_id = per_id.join(F.broadcast(days), F.col("date").eqNullSafe(F.col("snapshot_date")))
+    by_day = Window.partitionBy("sid").orderBy("day")
+    before, after = F.lag("day").over(by_day), F.lead("day").over(by_day)
+    per_id = per_id.withColumns({
+        "added": (F.col("day") > 0) & ~F.coalesce(before == F.col("day") - 1, F.lit(False)),
+        "changed": (before == F.col("day") - 1) & (F.lag("statuses").over(by_day) != F.col("statuses")),
+        "removed": (F.col("day") < len(dates) - 1) & ~F.coalesce(after == F.col("day") + 1, F.lit(False))})
+    event = lambda date, added, removed, changed: F.struct(
+        F.col(date).alias("snapshot_date"), F.lit(added).alias("added"), F.lit(removed).alias("removed"),
+        F.lit(changed).alias("status_changed"))
+    events = F.filter(F.array(F.when(F.col("added"), event("snapshot_date", 1, 0, 0)),
+                              F.when(F.col("changed"), event("snapshot_date", 0, 0, 1)),
+                              F.when(F.col("removed"), event("next_date", 0, 1, 0))), lambda e: e.isNotNull())
+    return per_id.select("state", F.inline(events)).groupBy("snapshot_date", "state").agg(
+        *[F.sum(c).alias(c) for c in ("added", "removed", "status_changed")])
 
 
 def stations_by_snapshot(landing: DataFrame) -> DataFrame:
