@@ -14,29 +14,33 @@ from chargegap.session import new_run_folder
 from chargegap.sources.tables import read_table
 
 SHARDS = 40
-# A text of this many characters has a stable letter profile; one that is this far from every
-# language is not prose.
-PROFILE_CHARS = 200
-LEAST_SCORE = 0.35
+# Words of a benchmark item that only a copy of it holds in this order.
+ITEM_WORDS = 10
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and longer texts that resemble no language."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, least_score: float = 0.35,
+                         profile_chars: int = 200) -> DataFrame:
+    """Drop texts without letters, NULL and empty ones included, and those that resemble no
+    language by ``least_score``.  Texts under ``profile_chars`` characters have no stable letter
+    profile and are not judged by it; 0 judges all."""
     rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
     found = language_id.identify(rows, language_id.train(docs))
-    alien = (F.length("text") >= PROFILE_CHARS) & (F.col("score") < LEAST_SCORE)
+    alien = (F.length("text") >= profile_chars) & (F.col("score") < least_score)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & ~alien).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
+    """Keep the document with the smallest doc_id of each group of near copies.  Texts too short
+    to compare, NULL and empty ones included, stay."""
     return near_duplicates.drop_near_duplicates(docs, new_run_folder(spark, "near-duplicates"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.  Items of a few words, which clean
+    documents use too, don't decide; NULL and empty texts stay."""
     rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    found = decontamination.find_benchmark_text(rows, read_table(spark, sf_dir, "benchmark"),
+    items = read_table(spark, sf_dir, "benchmark").where(mixing.count_words(F.col("text")) >= ITEM_WORDS)
+    found = decontamination.find_benchmark_text(rows, items,
                                                 new_run_folder(spark, "benchmark"))
     return found.where(~F.col("contaminated")).select("row.*")
 
