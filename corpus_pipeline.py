@@ -30,8 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, leas
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies.  Texts too short
-    to compare, NULL and empty ones included, stay."""
+    """Keep the document with the smallest doc_id of each group of near copies, and
+    every row whose text is NULL."""
     return near_duplicates.drop_near_duplicates(docs, new_run_folder(spark, "near-duplicates"))
 
 
