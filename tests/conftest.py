@@ -17,7 +17,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("chargegap-tests", master="local[8]",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8",
+                                  "spark.sql.maxMetadataStringLength": "2000"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
