@@ -486,6 +486,11 @@ def misplaced_stations(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return places.misplaced_stations(_mart(spark, root, "stg_stations"), new_run_folder(spark, "misplaced"), k)
 
 
+def fast_charging_networks(spark: SparkSession, root: str, reach_km: float = 80) -> DataFrame:
+    """Open fast-charging stations, grouped by which of them a car with this reach can get to."""
+    return places.fast_charging_networks(_mart(spark, root, "stg_stations"), new_run_folder(spark, "networks"), reach_km)
+
+
 def station_map_tiles(spark: SparkSession, root: str, first_zoom: int = places.FIRST_ZOOM,
                       last_zoom: int = places.LAST_ZOOM) -> DataFrame:
     """Station counts per map tile and zoom level."""
