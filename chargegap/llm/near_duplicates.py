@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected
 from .columns import key128, packed, unpacked
-from .components import connected
 from .words import mixed, run_hashes, slices, text_bytes, words_of
 
 SHINGLE = 5
