@@ -120,7 +120,8 @@ def plan_mix(sized: DataFrame, folder: str, weights: Sequence[int] = (1, 2, 3),
     # Place in the stream of what the source gives: documents that fill the gap close up to the others.
     rows = rows.withColumn("place", F.when(fits, F.col("start")).when(fills, F.col("filled") + F.col("later_start"))
                            .when(one_more, F.col("filled") + F.col("later_filled")))
-    copies = F.col("passes") + F.when(F.col("place").isNotNull(), 1).otherwise(0)
+    # A document without words would also fit after the last pass.
+    copies = F.least(F.col("passes") + F.when(F.col("place").isNotNull(), 1).otherwise(0), F.lit(most_repeats))
     block = lambda n: F.floor((n * F.col("source_size") + F.when(
         n == F.col("passes"), F.col("place")).otherwise(F.col("start"))) / F.col("block_words"))
     taken = F.transform(F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1)).otherwise(F.array().cast("array<bigint>")),
