@@ -23,6 +23,9 @@ from .words import slices
 DIMENSIONS = 1024
 UNKNOWN = "und"
 _BLOCK = 4096
+# Texts looked at together, and characters of a longer text.
+_TEXTS = 1024
+_PIECE = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -88,6 +91,28 @@ def _bundled(found: Trigrams, group: np.ndarray, groups: int, dimensions: int) -
     return total
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for first in range(0, batch.num_rows, _TEXTS):
+        yield from slices(batch.slice(first, _TEXTS), "text")
+
+
+def _profiles(texts: list[str | None], group: np.ndarray, groups: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the trigram vectors of each group of texts, and whether each text has a letter.
+
+    A long text, which is always alone, is worked through in pieces; the one or two trigrams
+    across each cut are replaced by those of a word's end.
+    """
+    pieces = [texts]
+    if len(texts) == 1 and texts[0]:
+        pieces = [[texts[0][at:at + _PIECE]] for at in range(0, len(texts[0]), _PIECE)]
+    total, has_letter = np.zeros((groups, dimensions)), np.zeros(len(texts), bool)
+    for piece in pieces:
+        found = _trigrams(piece)
+        total += _bundled(found, group[found.text], groups, dimensions)
+        has_letter |= found.has_letter
+    return total, has_letter
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang",
           dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
     """One prototype per value of ``lang`` from all texts that have one.
@@ -101,11 +126,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang",
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in _parts(batch):
                 names, of = np.unique(np.array(part.column("lang").to_pylist(), dtype=object).astype(str),
                                       return_inverse=True)
-                found = _trigrams(part.column("text").to_pylist())
-                added = _bundled(found, of[found.text], len(names), dimensions)
+                added, _ = _profiles(part.column("text").to_pylist(), of, len(names), dimensions)
                 for name, vector in zip(names.tolist(), added, strict=True):
                     model[name] = model.get(name, 0) + np.rint(vector).astype(np.int64)
         yield pa.RecordBatch.from_pydict(
@@ -135,11 +159,9 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text",
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                found = _trigrams(part.column("text").to_pylist())
-                has_letter = found.has_letter
+            for part in _parts(batch):
                 if names:
-                    vectors = _bundled(found, found.text, part.num_rows, dimensions)
+                    vectors, has_letter = _profiles(part.column("text").to_pylist(), np.arange(part.num_rows), part.num_rows, dimensions)
                     cosines = vectors @ prototypes.T
                     cosines /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
                     best = cosines.argmax(axis=1)
