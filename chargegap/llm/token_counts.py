@@ -21,7 +21,9 @@ from .words import slices
 
 BLANK = "▁"
 _NONE = np.iinfo(np.int64).max
-_REMEMBERED = 1_000_000
+# Characters of the pre-tokens whose counts a worker remembers, with some for each entry itself.
+_REMEMBERED = 50_000_000
+_ENTRY = 40
 
 
 class Vocabulary:
@@ -53,6 +55,7 @@ class Vocabulary:
         crossing = any(re.search(f"[^{BLANK}]{BLANK}", p) for p in pieces)
         self.pre_token = re.compile(".+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+", re.DOTALL)
         self.known: dict[str, int] = {}
+        self.held = 0
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of merging each pair; pairs that cannot merge rank last."""
@@ -65,9 +68,11 @@ class Vocabulary:
         """Tokens of each text, without begin, end or other added tokens."""
         split = [self.pre_token.findall(t) for t in self.model.normalize(texts)] if texts else []
         new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > _REMEMBERED:
+        self.held += sum(map(len, new)) + _ENTRY * len(new)
+        if self.held > _REMEMBERED:
             self.known.clear()
             new = list({w for words in split for w in words})
+            self.held = sum(map(len, new)) + _ENTRY * len(new)
         self.known.update(zip(new, self._merge(new).tolist(), strict=True))
         return [sum(map(self.known.__getitem__, words)) for words in split]
 
