@@ -8,6 +8,7 @@ that no given rule fits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -61,18 +62,37 @@ def parts_of(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(names, words), lambda x: ~F.endswith(x, F.lit(":")))))
 
 
-def mine_block_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
-    """Combinations of ``parts`` that hold for ``support`` of the labelled addresses and mean
-    "block" with ``confidence``: columns parts, confidence and rarest, the part least
-    often seen in any combination."""
-    baskets = labelled.select(F.when(F.col("verdict") == "block", F.array_append("parts", F.lit(_BLOCK)))
-                              .otherwise(F.col("parts")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+def mine_block_rules(labelled: DataFrame, support: float, confidence: float, least: int = 5) -> DataFrame:
+    """Combinations of ``parts`` that hold for ``support`` of the labelled addresses, and ``least`` of
+    them, and mean "block" with ``confidence``: columns parts, confidence and rarest, the part
+    least often seen in any combination.
+
+    A part that means "block" by itself is a rule of its own, so no combination needs it.  Others
+    are combined if blocked addresses have them more often than the rest.  Of parts that always
+    occur together one stands for all, so long addresses don't multiply the combinations.
+    """
+    total = labelled.agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("blocked")).first()
+    enough = max(math.ceil(support * total.n), least)
+    # At most (parts of an address) / support parts are frequent.
+    frequent = (labelled.select("verdict", F.xxhash64("parts", "verdict").cast("decimal(38,0)").alias("address"), F.explode("parts").alias("part"))
+                .groupBy("part").agg(F.count("*").alias("freq"), F.count_if(F.col("verdict") == "block").alias("blocked"),
+                                     F.sum("address").alias("addresses")).where(F.col("blocked") >= enough)
+                .withColumn("confidence", F.col("blocked") / F.col("freq")))
+    sure = F.col("confidence") >= confidence
+    combined = (frequent.where(~sure & (F.col("confidence") > total.blocked / max(total.n, 1)))
+                .groupBy("freq", "addresses").agg(F.min("part").alias("part")).select("part").collect())
+    alone = frequent.where(sure).select(F.array("part").alias("parts"), "confidence", F.col("part").alias("rarest"))
+    if len(combined) < 2:
+        return alone
+    items = F.array_intersect("parts", F.array(*[F.lit(r.part) for r in combined]))
+    baskets = labelled.select(F.when(F.col("verdict") == "block", F.array_append(items, F.lit(_BLOCK))).otherwise(items).alias("items"))
+    # Half an address less, so that rounding does not ask for one more.
+    model = FPGrowth(itemsCol="items", minSupport=(enough - 0.5) / total.n, minConfidence=confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == _BLOCK)
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("part"), "freq")
-    return (rules.select(F.array_sort("antecedent").alias("parts"), "confidence")
-            .withColumn("part", F.explode("parts")).join(single, "part")
-            .groupBy("parts", "confidence").agg(F.min_by("part", F.struct("freq", "part")).alias("rarest")))
+    return alone.union(rules.select(F.array_sort("antecedent").alias("parts"), "confidence")
+                       .withColumn("part", F.explode("parts")).join(single, "part")
+                       .groupBy("parts", "confidence").agg(F.min_by("part", F.struct("freq", "part")).alias("rarest")))
 
 
 def judge(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str]] = RULES,
