@@ -201,8 +201,10 @@ def joining_links(texts: pa.Array, components: np.ndarray) -> list[tuple[int, in
 def _compared(members: DataFrame, contents: DataFrame) -> DataFrame:
     """Links (a, b) between components, from comparing all texts that share a bucket.
 
-    Members are (bucket, parts, node, component).  A bucket of several parts is compared in
-    tiles of two, so a task holds one tile however large the bucket is.
+    Members are (bucket, largest, inner, outer, node, component).  Texts of the bucket's largest
+    component are cut into ``inner`` parts, all others into ``outer`` parts.  A task holds two
+    parts, of which one at least is an outer one: so a large group of copies is read once for
+    each part of the texts outside it, not once for each part of its own.
     """
     def rows(tile: pa.Table) -> pa.Table:
         node = tile.column("node").to_numpy()
@@ -210,10 +212,15 @@ def _compared(members: DataFrame, contents: DataFrame) -> DataFrame:
         found = node[np.array(found, np.int64).reshape(-1, 2)]
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda x: (x != part) | (F.col("parts") == 1))
-    tiles = members.select("bucket", "node", "component", F.explode(F.transform(
-        others, lambda x: F.struct(F.least(x, part).alias("i"), F.greatest(x, part).alias("j")))).alias("tile"))
+    zero = F.lit(0).cast("long")
+    tile = lambda outer, other: F.struct(outer.alias("outer"), other.alias("other"))
+    outer_parts, inner_parts = F.sequence(zero, F.col("outer") - 1), F.sequence(zero, F.col("inner") - 1)
+    own_inner, own = F.pmod(F.xxhash64("node"), F.col("inner")), F.pmod(F.xxhash64("node"), F.col("outer"))
+    # Pairs of outer parts have a negative second number.
+    with_outer = F.transform(F.filter(outer_parts, lambda i: i != own), lambda i: tile(F.least(i, own), -1 - F.greatest(i, own)))
+    tiles = members.select("bucket", "node", "component", F.explode(
+        F.when(F.col("component") == F.col("largest"), F.transform(outer_parts, lambda i: tile(i, own_inner)))
+        .otherwise(F.concat(F.transform(inner_parts, lambda j: tile(own, j)), with_outer))).alias("tile"))
     return tiles.join(contents, "node").groupBy("bucket", "tile").applyInArrow(rows, "a bigint, b bigint")
 
 
@@ -244,11 +251,16 @@ def _groups(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
 
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     same_members = ["size", "one", "two"]
-    open_buckets = (placed.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("two"),
-        F.sum("bytes").alias("bytes"), F.min("component").alias("least"), F.max("component").alias("most"))
-        .where("least != most").dropDuplicates(same_members)
-        .select("bucket", F.greatest(F.ceil(F.col("size") / _PART_TEXTS), F.ceil(F.col("bytes") / _PART_BYTES)).alias("parts")))
+    parts = lambda size, used: F.greatest(F.ceil(size / _PART_TEXTS), F.ceil(used / _PART_BYTES))
+    components = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("one"),
+        F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("two"))
+    open_buckets = (components.groupBy("bucket").agg(
+        F.sum("size").alias("size"), F.sum("bytes").alias("bytes"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"),
+        F.max(F.struct("size", "component", "bytes")).alias("top"))
+        .where(F.col("size") > F.col("top.size")).dropDuplicates(same_members)
+        .select("bucket", F.col("top.component").alias("largest"), parts(F.col("top.size"), F.col("top.bytes")).alias("inner"),
+                parts(F.col("size") - F.col("top.size"), F.col("bytes") - F.col("top.bytes")).alias("outer")))
     _compared(placed.join(open_buckets, "bucket"), contents).write.parquet(f"{folder}/compared")
     return connected(read.parquet(f"{folder}/compared").union(groups), f"{folder}/components")
 
