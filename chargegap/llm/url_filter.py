@@ -9,7 +9,7 @@ that no given rule fits.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -62,37 +62,48 @@ def parts_of(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(names, words), lambda x: ~F.endswith(x, F.lit(":")))))
 
 
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
 def mine_block_rules(labelled: DataFrame, support: float, confidence: float, least: int = 5) -> DataFrame:
     """Combinations of ``parts`` that hold for ``support`` of the labelled addresses, and ``least`` of
-    them, and mean "block" with ``confidence``: columns parts, confidence and rarest, the part
-    least often seen in any combination.
+    them, and mean "block" with ``confidence``.  Columns: wanted, the parts of the rule, each as an
+    array of those that may stand for it; confidence; and rarest, one row for each part that may
+    stand for the one least often seen.
 
-    A part that means "block" by itself is a rule of its own, so no combination needs it.  Others
-    are combined if blocked addresses have them more often than the rest.  Of parts that always
-    occur together one stands for all, so long addresses don't multiply the combinations.
+    A part that means "block" by itself needs no combination.  Others are combined if blocked
+    addresses have them more often than the rest.  Parts that always occur together count as one.
+    So long addresses don't multiply the combinations.
     """
     total = labelled.agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("blocked")).first()
     enough = max(math.ceil(support * total.n), least)
-    # At most (parts of an address) / support parts are frequent.
+    share = F.col("blocked") / F.col("freq")
+    # At most (parts of an address) / support parts are frequent, so these rows are few.
     frequent = (labelled.select("verdict", F.xxhash64("parts", "verdict").cast("decimal(38,0)").alias("address"), F.explode("parts").alias("part"))
                 .groupBy("part").agg(F.count("*").alias("freq"), F.count_if(F.col("verdict") == "block").alias("blocked"),
-                                     F.sum("address").alias("addresses")).where(F.col("blocked") >= enough)
-                .withColumn("confidence", F.col("blocked") / F.col("freq")))
-    sure = F.col("confidence") >= confidence
-    combined = (frequent.where(~sure & (F.col("confidence") > total.blocked / max(total.n, 1)))
-                .groupBy("freq", "addresses").agg(F.min("part").alias("part")).select("part").collect())
-    alone = frequent.where(sure).select(F.array("part").alias("parts"), "confidence", F.col("part").alias("rarest"))
-    if len(combined) < 2:
-        return alone
-    items = F.array_intersect("parts", F.array(*[F.lit(r.part) for r in combined]))
-    baskets = labelled.select(F.when(F.col("verdict") == "block", F.array_append(items, F.lit(_BLOCK))).otherwise(items).alias("items"))
+                                     F.sum("address").alias("addresses"))
+                .where((F.col("blocked") >= enough) & ((share >= confidence) | (share > total.blocked / max(total.n, 1))))
+                .groupBy("freq", "addresses", (share >= confidence).alias("alone")).agg(F.array_sort(F.collect_list("part")).alias("parts"))
+                .collect())
+    if not frequent:
+        return labelled.where(F.lit(False)).select(F.array("parts").alias("wanted"), F.lit(0.0).alias("confidence"), "verdict").withColumnRenamed(
+            "verdict", "rarest")
+    alone = {p: ([p], r.freq) for r in frequent if r.alone for p in r.parts}
+    combined = {r.parts[0]: (r.parts, r.freq) for r in frequent if not r.alone}
+    # One basket with the parts to combine, and one for each part that needs none.
+    items = F.explode(F.concat(F.array(F.array_intersect("parts", _strings(combined))),
+                               F.transform(F.array_intersect("parts", _strings(alone)), lambda p: F.array(p))))
+    baskets = labelled.select("verdict", items.alias("items")).select(
+        F.when(F.col("verdict") == "block", F.array_append("items", F.lit(_BLOCK))).otherwise(F.col("items")).alias("items"))
+    count = total.n + sum(freq for _, freq in alone.values())
     # Half an address less, so that rounding does not ask for one more.
-    model = FPGrowth(itemsCol="items", minSupport=(enough - 0.5) / total.n, minConfidence=confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == _BLOCK)
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("part"), "freq")
-    return alone.union(rules.select(F.array_sort("antecedent").alias("parts"), "confidence")
-                       .withColumn("part", F.explode("parts")).join(single, "part")
-                       .groupBy("parts", "confidence").agg(F.min_by("part", F.struct("freq", "part")).alias("rarest")))
+    model = FPGrowth(itemsCol="items", minSupport=(enough - 0.5) / count, minConfidence=confidence).fit(baskets)
+    known = F.create_map(*[c for p, (same, freq) in (alone | combined).items()
+                           for c in (F.lit(p), F.struct(F.lit(freq).alias("freq"), _strings(same).alias("same")))])
+    parts = F.transform("antecedent", lambda p: F.element_at(known, p))
+    return model.associationRules.where(F.col("consequent")[0] == _BLOCK).select(
+        F.transform(parts, lambda p: p["same"]).alias("wanted"), "confidence", F.explode(F.array_min(parts)["same"]).alias("rarest"))
 
 
 def judge(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str]] = RULES,
@@ -113,8 +124,8 @@ def judge(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str]] =
                              support, confidence)
     open_sets = rows.where(F.col("given").isNull()).select("parts").distinct()
     blocked = (open_sets.withColumn("rarest", F.explode("parts"))
-               .join(mined.select("rarest", F.col("parts").alias("wanted"), "confidence"), "rarest")
-               .where(F.size(F.array_except("wanted", "parts")) == 0)
+               .join(mined, "rarest")
+               .where(F.forall("wanted", lambda same: F.arrays_overlap(same, F.col("parts"))))
                .groupBy(F.col("parts").alias("judged")).agg(F.max("confidence").alias("mined_confidence")))
     out = rows.join(blocked, F.col("given").isNull() & (F.col("parts") == F.col("judged")), "left")
     verdict = F.coalesce("given.verdict", F.when(F.col("mined_confidence").isNotNull(), "block"), F.lit("allow"))
