@@ -18,47 +18,46 @@ from pyspark.sql import functions as F
 PROJECTIONS = 60
 # Share of the projections in whose windows a vector must fall to be compared.
 COLLISIONS = 0.8
-# Windows widen until this many of a block's vectors, and this share of them, are compared.
-COMPARED = 1000
-COMPARED_SHARE = 0.03
 _FIRST_WIDTH = 0.5
 _WIDER = 1.25
-_BLOCK_ROWS = 50_000
-_BLOCK_QUERIES = 5_000
+_BLOCK_BYTES = 64 << 20
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
-def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
-           ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query the ids and cosines of its ``k`` nearest vectors found, ties to the
-    smaller id; the query's own row is left out."""
-    norms = np.sqrt((vectors * vectors).sum(axis=1))
-    axes = np.random.default_rng(3).standard_normal((vectors.shape[1], PROJECTIONS))
-    places = (vectors / norms[:, None]) @ axes
-    order = places.argsort(axis=0, kind="stable").T.copy()
-    values = np.sort(places, axis=0).T.copy()
-    query_norms = np.sqrt((queries * queries).sum(axis=1))
-    centres = (queries / query_norms[:, None]) @ axes
-    needed, enough = int(np.ceil(COLLISIONS * PROJECTIONS)), k + 1 + COMPARED + COMPARED_SHARE * len(ids)
-    for query_id, query, norm, centre in zip(query_ids, queries, query_norms, centres, strict=True):
-        width = _FIRST_WIDTH
-        low = high = [int(np.searchsorted(v, c)) for v, c in zip(values, centre, strict=True)]
-        hits = np.zeros(len(ids), np.int64)
+class SortedProjections:
+    """One block of vectors, sorted once along every projection and then asked many times."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
+        self.norms = np.sqrt((vectors * vectors).sum(axis=1))
+        self.axes = np.random.default_rng(3).standard_normal((vectors.shape[1], PROJECTIONS))
+        places = ((vectors / self.norms[:, None]) @ self.axes).T
+        self.order = places.argsort(axis=1, kind="stable")
+        self.values = np.take_along_axis(places, self.order, axis=1)
+
+    def search(self, query_id: int, query: np.ndarray, k: int, compared: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and cosines of the ``k`` nearest vectors found, ties to the smaller id, without the
+        query's own row.  Windows widen until ``compared`` vectors, or all, are candidates."""
+        norm = np.sqrt((query * query).sum())
+        centre = (query / norm) @ self.axes
+        needed, width = int(np.ceil(COLLISIONS * PROJECTIONS)), _FIRST_WIDTH
+        low = high = [int(np.searchsorted(v, c)) for v, c in zip(self.values, centre, strict=True)]
+        hits = np.zeros(len(self.ids), np.int64)
         while True:
-            wider_low = [int(np.searchsorted(v, c - width)) for v, c in zip(values, centre, strict=True)]
-            wider_high = [int(np.searchsorted(v, c + width)) for v, c in zip(values, centre, strict=True)]
-            new = [part for placed, a, b, c, d in zip(order, wider_low, low, high, wider_high, strict=True)
+            wider_low = [int(np.searchsorted(v, c - width)) for v, c in zip(self.values, centre, strict=True)]
+            wider_high = [int(np.searchsorted(v, c + width)) for v, c in zip(self.values, centre, strict=True)]
+            new = [part for placed, a, b, c, d in zip(self.order, wider_low, low, high, wider_high, strict=True)
                    for part in (placed[a:b], placed[c:d])]
-            hits += np.bincount(np.concatenate(new), minlength=len(ids))
+            hits += np.bincount(np.concatenate(new), minlength=len(hits))
             low, high = wider_low, wider_high
             near = np.flatnonzero(hits >= needed)
-            if len(near) >= min(enough, len(ids)):
+            if len(near) >= min(compared, len(hits)):
                 break
             width *= _WIDER
-        near = near[ids[near] != query_id]
-        scores = (vectors[near] * query).sum(axis=1) / (norms[near] * norm)
-        best = np.lexsort((ids[near], -scores))[:k]
-        yield ids[near][best], scores[best]
+        near = near[self.ids[near] != query_id]
+        scores = (self.vectors[near] * query).sum(axis=1) / (self.norms[near] * norm)
+        best = np.lexsort((self.ids[near], -scores))[:k]
+        return self.ids[near][best], scores[best]
 
 
 def usable(vector: Column) -> Column:
@@ -67,47 +66,65 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1)
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, np.ndarray, np.ndarray]]:
+    """Sorted rows as stretches of one block, each either all vectors or all queries."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch[name].cast(pa.int64()).to_numpy() for name in ("dimensions", "block", "asks")])
+        ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for start, end in zip([0, *ends.tolist()], [*ends.tolist(), batch.num_rows], strict=True):
+            dimensions, block, asks = keys[:, start].tolist()
+            part = batch.slice(start, end - start)
+            yield ((dimensions, block), bool(asks), part["vec_id"].to_numpy(),
+                   part["vector"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id",
-            vector: str = "embedding") -> DataFrame:
+            vector: str = "embedding", compared: int = 1000, compared_share: float = 0.03) -> DataFrame:
     """The ``k`` vectors with the largest cosine for every row that ``is_query`` selects:
     query_id, rank from 1, vec_id and score.
 
-    Vectors are indexed in blocks, and each block of queries meets each block of vectors, so
-    memory is bounded on both sides.  Only vectors of equal length are compared.  Rows without
-    an id and vectors that are not ``usable`` take no part; repeated rows count as one.
+    Vectors are indexed in blocks of bounded size.  Every vector moves once, to its block; the
+    queries pass through each block in turn, so memory doesn't grow with their number.  In a block,
+    a query is compared with at least ``compared`` vectors plus ``compared_share`` of them; a
+    share of 1 compares all and makes the result exact.  Only vectors of equal length are compared.
+    Rows without an id and vectors that are not ``usable`` take no part; repeated rows count as one.
     """
     rows = (vectors.where(F.col(vec_id).isNotNull() & usable(F.col(vector)))
             .select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
-                    is_query.alias("is_query")).dropDuplicates(["vec_id", "vector"]))
-    queries = rows.where("is_query").select("vec_id", "vector")
-    blocks = max(1, -(-vectors.count() // _BLOCK_ROWS))
-    groups = max(1, -(-vectors.where(is_query).count() // _BLOCK_QUERIES))
-
-    def spread(df: DataFrame, own: str, own_blocks: int, other: str, others: int) -> DataFrame:
-        return df.select("vec_id", "vector", F.size("vector").alias("dimensions"),
-                         F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own_blocks)).alias(own),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
-
-    def found(block: pa.Table, asked: pa.Table) -> pa.Table:
-        columns: list[list] = [[], [], []]
-        if block.num_rows and asked.num_rows:
-            query_ids = asked["vec_id"].to_numpy()
-            results = search(block["vec_id"].to_numpy(), _matrix(block["vector"]), query_ids,
-                             _matrix(asked["vector"]), k)
-            for query_id, (ids, scores) in zip(query_ids.tolist(), results, strict=True):
-                for column, values in zip(columns, ([query_id] * len(ids), ids.tolist(), scores.tolist()), strict=True):
-                    column += values
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
-
-    keys = ["dimensions", "block", "asking"]
-    pairs = (spread(rows, "block", blocks, "asking", groups).groupBy(*keys)
-             .cogroup(spread(queries, "asking", groups, "block", blocks).groupBy(*keys))
-             .applyInArrow(found, _FOUND))
+                    F.size(vector).alias("dimensions"), F.coalesce(is_query, F.lit(False)).alias("is_query")))
+    # A row's index holds a place and a position for every projection.
+    size = rows.agg(F.sum(8 * F.col("dimensions").cast("long") + 16 * PROJECTIONS)).first()[0] or 0
+    blocks = max(1, -(-size // _BLOCK_BYTES))
+    indexed = rows.select("vec_id", "vector", "dimensions", F.lit(False).alias("asks"),
+                          F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int").alias("block"))
+    asking = rows.where("is_query").select("vec_id", "vector", "dimensions", F.lit(True).alias("asks"),
+                                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, index = None, [], None
+        for block, asks, ids, rows_of_block in _stretches(batches):
+            if block != current:
+                current, held, index = block, [], None
+            if not asks:
+                held.append((ids, rows_of_block))
+                continue
+            if index is None and held:
+                index = SortedProjections(*(np.concatenate(part) for part in zip(*held, strict=True)))
+                held = []
+            if index is None:
+                continue
+            enough = k + 1 + compared + compared_share * len(index.ids)
+            results = [index.search(query_id, query, k, enough)
+                       for query_id, query in zip(ids, rows_of_block, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, [len(near) for near, _ in results])),
+                 pa.array(np.concatenate([near for near, _ in results])),
+                 pa.array(np.concatenate([scores for _, scores in results]))], names=["query_id", "vec_id", "score"])
+
+    pairs = (indexed.unionByName(asking).repartitionById(blocks, F.col("block"))
+             .dropDuplicates(["dimensions", "block", "asks", "vec_id", "vector"])
+             .sortWithinPartitions("dimensions", "block", "asks").mapInArrow(found, _FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
