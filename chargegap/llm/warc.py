@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
@@ -28,6 +29,13 @@ _READ_BYTES = 8 << 20
 _GAP_BYTES = 64 << 10
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a shared folder, given as Spark addresses it: ``s3a`` and ``s3n`` are
+    Spark's names for what the file library calls ``s3``.  Credentials are those of the executors'
+    environment."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
             date: str) -> bytes:
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -56,14 +64,16 @@ def write_archive(pages: DataFrame, folder: str, date: str, revisit_from: int =
     """
     rows = pages.select("page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
+    # Only repeated payloads are joined: while their digests are few, Spark broadcasts them and pages stay in place.
     stored = (rows.where(F.octet_length("payload") >= revisit_from)
-              .groupBy(F.col("sha1").alias("same")).agg(F.max("page_id").alias("stored")))
+              .groupBy(F.col("sha1").alias("same")).agg(F.max("page_id").alias("stored"), F.count("*").alias("pages"))
+              .where("pages > 1").drop("pages"))
     rows = rows.join(stored, F.col("sha1") == F.col("same"), "left").select(
         "page_id", "url", "payload", "sha1",
         F.when(F.col("page_id") != F.col("stored"), F.col("stored")).alias("refers_to"))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         store.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
         out, index, name, offset = None, [], "", 0
@@ -104,7 +114,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
               .sortWithinPartitions("file", "offset"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         for group in _coalesced(row for batch in batches for row in _rows(batch)):
             first, last = group[0], group[-1]
             with store.open_input_file(f"{root}/{first['file']}") as archive:
