@@ -64,10 +64,13 @@ def write_archive(pages: DataFrame, folder: str, date: str, revisit_from: int =
     """
     rows = pages.select("page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
-    # Only repeated payloads are joined: while their digests are few, Spark broadcasts them and pages stay in place.
-    stored = (rows.where(F.octet_length("payload") >= revisit_from)
-              .groupBy(F.col("sha1").alias("same")).agg(F.max("page_id").alias("stored"), F.count("*").alias("pages"))
-              .where("pages > 1").drop("pages"))
+    # Only repeated payloads are joined.  Their digests are written first, so that Spark knows their
+    # size: while they are few it broadcasts them, and pages stay in place.
+    repeated = f"{folder}/repeated-{uuid.uuid4().hex}"
+    (rows.where(F.octet_length("payload") >= revisit_from)
+     .groupBy(F.col("sha1").alias("same")).agg(F.max("page_id").alias("stored"), F.count("*").alias("pages"))
+     .where("pages > 1").drop("pages").write.parquet(repeated))
+    stored = pages.sparkSession.read.parquet(repeated)
     rows = rows.join(stored, F.col("sha1") == F.col("same"), "left").select(
         "page_id", "url", "payload", "sha1",
         F.when(F.col("page_id") != F.col("stored"), F.col("stored")).alias("refers_to"))
