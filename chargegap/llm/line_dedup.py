@@ -4,8 +4,9 @@ A text is cut into short lines: after about every third word, which the word's o
 decides, so that equal passages are cut alike wherever they stand and without any punctuation.
 Each line has a hash.  Where a rolling hash over two lines is smaller than those beside it, a
 chunk of several lines starts; chunks found in more than one document show where passages
-repeat.  There every run of ``min_words`` words that may touch the end of a passage is
-compared, which finds the passage to its last word.
+repeat.  There every run of ``min_words`` words that may touch the end of a passage is looked up
+by its hash, which finds the passage to its last word.  What is cut was compared with the text
+that stays, byte for byte.
 """
 
 from __future__ import annotations
@@ -93,20 +94,59 @@ def _places_to_compare(chunks: DataFrame, folder: str, length: int) -> DataFrame
     return found.select(F.col("key").alias("of_key"), places.alias("places"))
 
 
+def _run_hash(hashes: Column, last: Column) -> Column:
+    """Hash of a run from those of its words but the last, and the last word itself."""
+    return F.xxhash64(hashes, last)
+
+
 def _runs(rows: DataFrame, length: int) -> DataFrame:
-    """Place and content key of the runs to compare.  The line break after a run's last word
-    doesn't count."""
+    """Place and hash of the runs to look up.  The line break after a run's last word doesn't
+    count."""
     rows = rows.withColumn("words", _words("text")).drop("text")
     rows = rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    return rows.select("key", "doc", F.inline(F.transform("places", lambda at: F.struct(at.alias("at"), key128(
+    return rows.select("key", "doc", F.inline(F.transform("places", lambda at: F.struct(at.alias("at"), _run_hash(
         F.slice("hashes", at + 1, length - 1), F.rtrim(F.get("words", at + length - 1), F.lit("\n"))).alias("run")))))
 
 
-def _with_places(rows: DataFrame, places: DataFrame, column: str, how: str) -> DataFrame:
-    """Join a list of places to the texts they belong to.  Short lists are broadcast, so that the
-    texts stay where they are."""
-    total = places.agg(F.sum(F.size(column) + 12)).first()[0] or 0
-    return rows.join(F.broadcast(places) if 4 * total < BROADCAST_BYTES else places, F.col("key") == F.col("of_key"), how)
+def _matches(runs: DataFrame) -> DataFrame:
+    """Places of each text whose runs have the hash of runs in other documents.  Those that lie in
+    the same order and distance in ``keeper``, the first document with them, are one match;
+    ``passage`` names the keeper's side of it."""
+    repeated = runs.groupBy("run").agg(F.min("doc").alias("keeper"), F.min_by("at", "doc").alias("kept_at"),
+                                       F.max("doc").alias("last")).where("keeper != last").drop("last")
+    found = runs.join(repeated, "run").groupBy("key", "doc", "keeper", (F.col("at") - F.col("kept_at")).alias("shift")).agg(
+        F.array_sort(F.collect_set("at")).alias("places"))
+    found = found.withColumn("kept", F.transform("places", lambda at: at - F.col("shift"))).drop("shift")
+    return found.withColumn("passage", key128("keeper", "kept"))
+
+
+def _equal_passages(rows: DataFrame, matches: DataFrame, length: int) -> DataFrame:
+    """The passages whose text is the same, byte for byte, in the keeper and all that match it."""
+    sides = [F.struct(F.col(doc).alias("of_doc"), F.struct("passage", F.col(places).alias("places")).alias("side"))
+             for doc, places in (("doc", "places"), ("keeper", "kept"))]
+    # A keeper's side is read once, however many documents match it.
+    wanted = (matches.where("doc != keeper").select(F.inline(F.array(*sides))).groupBy("of_doc")
+              .agg(F.collect_set("side").alias("sides")))
+    total = F.aggregate("sides", F.lit(0), lambda n, side: n + F.size(side["places"]) + 12)
+    rows = _with_places(rows, wanted, total, "inner", "doc").withColumn("words", _words("text"))
+
+    def text(places: Column) -> Column:
+        """Words of all runs, each word once."""
+        def part(at: Column, i: Column) -> Column:
+            size = F.least(F.coalesce(F.get(places, i + 1) - at, F.lit(length)), F.lit(length))
+            words = F.array_join(F.slice("words", at + 1, size), " ")
+            return F.when(size < length, words).otherwise(F.rtrim(words, F.lit("\n")))
+        return F.array_join(F.transform(places, part), " ")
+
+    texts = rows.select(F.inline(F.transform("sides", lambda s: F.struct(s["passage"].alias("passage"), text(s["places"]).alias("text")))))
+    return texts.groupBy("passage").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b").select("passage")
+
+
+def _with_places(rows: DataFrame, places: DataFrame, size: Column, how: str, by: str = "key") -> DataFrame:
+    """Join lists of places, of ``size`` numbers each, to the texts they belong to.  Short lists are
+    broadcast, so that the texts stay where they are."""
+    total = places.agg(F.sum(size)).first()[0] or 0
+    return rows.join(F.broadcast(places) if 4 * total < BROADCAST_BYTES else places, F.col(by) == F.col(f"of_{by}"), how)
 
 
 def remove_repeated_passages(docs: DataFrame, folder: str, text: str = "text", doc_id: str = "doc_id",
@@ -117,30 +157,35 @@ def remove_repeated_passages(docs: DataFrame, folder: str, text: str = "text", d
     The document with the smallest doc_id keeps a passage.  Passages are found whole if a chunk
     lies inside, as in nearly all of 50 words or more; those under ``min_words`` words, such as
     a licence line, stay everywhere.  Passages are equal if their words and the white space
-    between them are; a copy with other white space stays and does not keep the others.  NULL and empty texts are returned as they are, and equal rows count
-    as one document.
+    between them are; a copy with other white space stays and does not keep the others.  Should
+    different words have the same hash, they stay.  NULL and empty texts are returned as they are,
+    and equal rows count as one document.
     """
     spark = docs.sparkSession
     rows = packed(docs).withColumns({"text": F.col("row").getField(text), "id": F.col("row").getField(doc_id)})
     rows = rows.withColumns({"key": key128(F.col("id"), F.col("text")), "row": F.col("row").dropFields(f"`{text}`")})
-    # A number for each document that rises with whole-numbered ids and tells repeated ones apart.
+    # A number for each document that rises with whole-numbered ids and tells repeated ones apart;
+    # documents without an id come first.
     number = F.col("id") if isinstance(rows.schema["id"].dataType, IntegralType) else F.xxhash64("id")
-    doc = F.shiftleft(F.coalesce(number, F.lit(0)).cast("long"), 20).bitwiseXOR(F.shiftrightunsigned("key.a", 44))
-    _chunks(rows.select("key", doc.alias("doc"), "text")).write.parquet(f"{folder}/chunks", compression="zstd")
+    doc = F.when(F.col("id").isNull(), F.col("key.a").bitwiseOR(F.lit(-1 << 63))).otherwise(
+        F.shiftleft(number.cast("long"), 20).bitwiseXOR(F.shiftrightunsigned("key.a", 44)))
+    texts = rows.select("key", doc.alias("doc"), "text")
+    _chunks(texts).write.parquet(f"{folder}/chunks", compression="zstd")
     _places_to_compare(spark.read.parquet(f"{folder}/chunks"), folder, min_words).write.parquet(f"{folder}/places", compression="zstd")
     places = spark.read.parquet(f"{folder}/places")
-    _runs(_with_places(rows.select("key", doc.alias("doc"), "text"), places, "places", "inner"), min_words).write.parquet(
-        f"{folder}/runs", compression="zstd")
-    runs = spark.read.parquet(f"{folder}/runs")
-    repeated = runs.groupBy("run").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last")).where("keeper != last")
-    found = runs.join(repeated.select("run", "keeper"), "run").groupBy(F.col("key").alias("of_key")).agg(
-        F.collect_set("at").alias("repeated"),
-        F.collect_set(F.when(F.col("doc") != F.col("keeper"), F.col("at"))).alias("removed"))
+    _runs(_with_places(texts, places, F.size("places") + 12, "inner"), min_words).write.parquet(f"{folder}/runs", compression="zstd")
+    _matches(spark.read.parquet(f"{folder}/runs")).write.parquet(f"{folder}/matches", compression="zstd")
+    matches = spark.read.parquet(f"{folder}/matches")
+    _equal_passages(texts, matches, min_words).write.parquet(f"{folder}/equal")
+    equal = matches.where("doc != keeper").join(spark.read.parquet(f"{folder}/equal"), "passage", "left_semi")
+    found = matches.where("doc = keeper").unionByName(equal).groupBy(F.col("key").alias("of_key")).agg(
+        F.flatten(F.collect_list("places")).alias("repeated"),
+        F.flatten(F.collect_list(F.when(F.col("doc") != F.col("keeper"), F.col("places")))).alias("removed"))
     covered = lambda places: F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + min_words - 1))))
     found = found.select("of_key", F.size(covered("repeated")).cast("long").alias("repeated_words"), "removed")
     found.write.parquet(f"{folder}/found", compression="zstd")
     found = spark.read.parquet(f"{folder}/found")
-    out = _with_places(rows, found, "removed", "left").withColumn("cut", covered("removed"))
+    out = _with_places(rows, found, F.size("removed") + 12, "left").withColumn("cut", covered("removed"))
     # Only texts that lose words are cut into words again.
     out = out.withColumn("words", F.when(F.size("cut") > 0, _words("text")))
     left = F.array_except(_places(F.lit(0), F.size("words") - 1), "cut")

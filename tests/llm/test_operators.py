@@ -235,6 +235,19 @@ def test_copy_with_other_white_space_does_not_keep_the_others(spark):
     assert all(found[i].text == "" and found[i].removed_words == 96 for i in range(1, 5))
 
 
+def test_words_with_the_same_hash_are_compared(spark, monkeypatch):
+    """Only equal text is cut, even where a run's hash says nothing about its words but the last."""
+    monkeypatch.setattr(line_dedup, "_run_hash", lambda hashes, last: F.xxhash64(last))
+    rng = random.Random(4)
+    made_up = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = made_up(60)
+    changed = passage[:25] + ["other"] + passage[26:]
+    rows = [(i, " ".join(made_up(30) + words + made_up(30))) for i, words in enumerate([passage, changed])]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.text.split() for r in line_dedup.remove_repeated_passages(table, new_run_folder(spark, "lines-test")).collect()}
+    assert " ".join(found[0]) == rows[0][1] and "other" in found[1]
+
+
 def test_mix_meets_targets_and_agrees_on_reruns(spark, docs):
     sized = docs.select(F.col("doc_id").alias("key"), "source", mixing.count_words(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", "text").alias("content"))
