@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .csv_parts import read_in_parts
 from .schemas import (REGISTRATION_TEXT_COLUMNS, STATE_GEOGRAPHY, STATION_COUNTRY, STATION_FUEL,
                       STATION_TEXT_COLUMNS)
 
@@ -26,16 +27,18 @@ def plain_paths(spark: SparkSession, addresses: Sequence[str]) -> list[str]:
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in plain]
 
 
-def _first_line(spark: SparkSession, address: str) -> str:
-    """The first line of a text file, compressed or not, without reading the rest."""
+def _first_line(spark: SparkSession, address: str) -> tuple[str, int]:
+    """The first line of a text file with its line end, without reading the rest, and the file's
+    size, which is 0 for compressed files."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address))
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
-    stream = path.getFileSystem(conf).open(path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
-        codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    fs = path.getFileSystem(conf)
+    stream = fs.open(path)
+    reader = jvm.java.util.Scanner(codec.createInputStream(stream) if codec else stream, "UTF-8")
     try:
-        return reader.readLine() or ""
+        line = reader.findWithinHorizon("[^\r\n]*(\r\n|\r|\n)?", 0) or ""
+        return line, 0 if codec else fs.getFileStatus(path).getLen()
     finally:
         reader.close()
 
@@ -52,32 +55,36 @@ def _csv_text(spark: SparkSession, path: str | list[str], columns: list[str], fi
 
     An empty field of a present column is ''.  A column that a file's header lacks is NULL, or
     the value that ``absent`` gives for it.  Files are read together where their headers agree,
-    so an archive takes one scan for each distinct header.
+    so an archive takes one scan for each distinct header.  Files larger than a scan's share
+    (``spark.sql.files.maxPartitionBytes``) are read in parts.
     """
     # Spark binds the columns of all files it reads together by position, so files are grouped
     # by their first line.  Quoted fields may hold commas, doubled quotes and line breaks.
     files = sorted(spark.read.text(path).inputFiles())
     with ThreadPoolExecutor(max_workers=16) as pool:
         headers = list(pool.map(lambda f: _first_line(spark, f), files))
+    part_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
     groups = defaultdict(list)
-    for header, file in zip(headers, files):
-        groups[header].append(file)
+    for (header, size), file in zip(headers, files):
+        groups[header, size > part_bytes and header.endswith("\n")].append(file)
     parts = []
-    for header, same in groups.items():
+    for (header, large), same in groups.items():
         names = [column_name(c) for c in next(csv.reader([header]), [])]
         if not names:
             continue
-        values = (spark.read.schema(", ".join(f"c{i} string" for i in range(len(names)))).option("header", True)
-                  .option("multiLine", True).option("escape", '"').csv(plain_paths(spark, same)))
+        if large:
+            values = read_in_parts(spark, plain_paths(spark, same), len(names), part_bytes, header[len(header.rstrip("\r\n")):])
+        else:
+            values = (spark.read.schema(", ".join(f"c{i} string" for i in range(len(names)))).option("header", True)
+                      .option("multiLine", True).option("escape", '"').csv(plain_paths(spark, same))
+                      .select("_metadata.file_name", "_metadata.file_modification_time", "*"))
         picked = [F.coalesce(F.col(f"c{names.index(c)}"), F.lit("")).alias(c) if c in names
                   else F.lit((absent or {}).get(c)).cast("string").alias(c) for c in columns]
-        parts.append(values.select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(file_col),
-                                   F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                                   .alias("landed_at"), *picked))
-    if not parts:
-        kinds = [f"{file_col} string", "landed_at timestamp_ntz", *[f"{c} string" for c in columns]]
-        return spark.createDataFrame([], ", ".join(kinds))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(values.select(F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias(file_col),
+                                   F.col("file_modification_time").cast("timestamp_ntz").alias("landed_at"), *picked))
+    kinds = [f"{file_col} string", "landed_at timestamp_ntz", *[f"{c} string" for c in columns]]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], ", ".join(kinds)))
 
 
 def read_station_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -3,8 +3,11 @@ keep commas, quotes and line breaks, absent columns are NULL, census JSON files
 become census_landing rows."""
 
 import os
+import random
 import tempfile
 
+import pytest
+
 from chargegap.plans import loads
 from chargegap.sources.landing import read_census_json, read_registration_csv, read_station_csv
 
@@ -82,3 +85,26 @@ def test_empty_and_repeated_census_responses(spark):
     landing = spark.createDataFrame(rows, "vintage_year int, fetched_at timestamp_ntz, http_status int, body string")
     assert [tuple(r) for r in loads.population_history(landing).drop("_ingested_at").collect()] == [
         ("06", "Alpha", 2022, 1000)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_are_read_in_parts(spark, line_end):
+    """Small parts give the rows that a single task reads, wherever a part begins."""
+    # Made-up fields: line breaks, quotes and commas inside values, and quotes where none belong.
+    rng = random.Random(3)
+    fields = ["", "a", " b ", '5" pipe', '"x, y"', '"two\nlines"', '"\n"', '"a ""b"",\n""c"""', '""', '"q"x', '"\r\n,"', "é", '"\n\n,""\n"']
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("a b.csv", "c.csv"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("state,state_name,year,ev_count" + line_end)
+            f.writelines(",".join([str(n), *rng.choices(fields, k=3)]) + line_end for n in range(3000))
+            f.write('3000,"' + "a long, unquoted line\n" * 400 + '",1,' + line_end + '3001,"never closed')
+    whole = sorted(map(str, read_registration_csv(spark, folder).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        parts = read_registration_csv(spark, folder)
+        assert parts.rdd.getNumPartitions() > 40
+        assert sorted(map(str, parts.collect())) == whole and len(whole) == 6004
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
