@@ -108,3 +108,19 @@ def test_large_files_are_read_in_parts(spark, line_end):
         assert sorted(map(str, parts.collect())) == whole and len(whole) == 6004
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_large_downloads_with_the_source_headings_are_read_in_parts(spark):
+    # Made-up stations, as the source's own download has them.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = "".join(f'"Lot {n},\n""north"" side",0{n},{n},public\n' for n in range(1000))
+    write(folder, "download stations_20260301.csv", "Station Name,ZIP,ID,Access Code\n" + rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        parts = read_station_csv(spark, folder)
+        assert parts.rdd.getNumPartitions() > 10
+        found = {(r.snapshot_file, r.id, r.station_name, r.zip, r.country) for r in parts.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {("download stations_20260301.csv", str(n), f'Lot {n},\n"north" side', f"0{n}", "US") for n in range(1000)}
