@@ -18,6 +18,9 @@ from .csv_parts import read_in_parts
 from .schemas import (REGISTRATION_TEXT_COLUMNS, STATE_GEOGRAPHY, STATION_COUNTRY, STATION_FUEL,
                       STATION_TEXT_COLUMNS)
 
+# Larger CSV files are read in parts of this size, or of the session's if that is smaller.
+PART_BYTES = 64 << 20
+
 
 def plain_paths(spark: SparkSession, addresses: Sequence[str]) -> list[str]:
     """Paths to read from file addresses as Spark reports them, in which blanks and other
@@ -55,16 +58,16 @@ def _csv_text(spark: SparkSession, path: str | list[str], columns: list[str], fi
 
     An empty field of a present column is ''.  A column that a file's header lacks is NULL, or
     the value that ``absent`` gives for it.  Files are read together where their headers agree,
-    so an archive takes one scan for each distinct header.  Files larger than a scan's share
-    (``spark.sql.files.maxPartitionBytes``) are read in parts.
+    so an archive takes one scan for each distinct header.  Files larger than ``PART_BYTES``
+    or a scan's share (``spark.sql.files.maxPartitionBytes``) are read in parts.
     """
     # Spark binds the columns of all files it reads together by position, so files are grouped
     # by their first line.  Quoted fields may hold commas, doubled quotes and line breaks.
     files = sorted(spark.read.text(path).inputFiles())
     with ThreadPoolExecutor(max_workers=16) as pool:
         headers = list(pool.map(lambda f: _first_line(spark, f), files))
-    part_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    part_bytes = min(PART_BYTES, spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")))
     groups = defaultdict(list)
     for (header, size), file in zip(headers, files):
         groups[header, size > part_bytes and header.endswith("\n")].append(file)

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from chargegap.plans import loads
+from chargegap.sources import landing
 from chargegap.sources.landing import read_census_json, read_registration_csv, read_station_csv
 
 
@@ -124,3 +125,12 @@ def test_large_downloads_with_the_source_headings_are_read_in_parts(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == {("download stations_20260301.csv", str(n), f'Lot {n},\n"north" side', f"0{n}", "US") for n in range(1000)}
+
+
+def test_size_of_parts_is_bounded_whatever_the_session_allows(spark, monkeypatch):
+    monkeypatch.setattr(landing, "PART_BYTES", 3000)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(folder, "a.csv", "state,year,ev_count\n" + "".join(f"AB,{n},1\n" for n in range(3000)))
+    parts = read_registration_csv(spark, folder)
+    assert parts.rdd.getNumPartitions() >= 9
+    assert {r.year for r in parts.collect()} == {str(n) for n in range(3000)}
