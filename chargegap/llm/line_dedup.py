@@ -94,18 +94,18 @@ def _places_to_compare(chunks: DataFrame, folder: str, length: int) -> DataFrame
     return found.select(F.col("key").alias("of_key"), places.alias("places"))
 
 
-def _run_hash(hashes: Column, last: Column) -> Column:
-    """Hash of a run from those of its words but the last, and the last word itself."""
-    return F.xxhash64(hashes, last)
+def _run_hash(words: Column, last: Column) -> Column:
+    """Hash of a run from its words but the last, and the last word itself."""
+    return F.xxhash64(words, last)
 
 
 def _runs(rows: DataFrame, length: int) -> DataFrame:
     """Place and hash of the runs to look up.  The line break after a run's last word doesn't
     count."""
-    rows = rows.withColumn("words", _words("text")).drop("text")
-    rows = rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    return rows.select("key", "doc", F.inline(F.transform("places", lambda at: F.struct(at.alias("at"), _run_hash(
-        F.slice("hashes", at + 1, length - 1), F.rtrim(F.get("words", at + length - 1), F.lit("\n"))).alias("run")))))
+    # One row for each place before hashing: Spark compiles that, unlike functions of array elements.
+    placed = rows.withColumn("words", _words("text")).select("key", "doc", "words", F.explode("places").alias("at"))
+    return placed.select("key", "doc", "at", _run_hash(
+        F.slice("words", F.col("at") + 1, length - 1), F.rtrim(F.get("words", F.col("at") + length - 1), F.lit("\n"))).alias("run"))
 
 
 def _matches(runs: DataFrame) -> DataFrame:

@@ -248,6 +248,14 @@ def test_words_with_the_same_hash_are_compared(spark, monkeypatch):
     assert " ".join(found[0]) == rows[0][1] and "other" in found[1]
 
 
+def test_runs_are_hashed_by_compiled_code(spark):
+    texts = spark.createDataFrame([(1, 1, "a b c d\n", [0, 1]), (2, 2, "x b c d", [1])], "key int, doc int, text string, places array<int>")
+    runs = line_dedup._runs(texts, 3)
+    assert "lambdafunction" not in runs._jdf.queryExecution().executedPlan().toString()
+    found = {(r.key, r.at): r.run for r in runs.collect()}
+    assert len(found) == 3 and found[1, 1] == found[2, 1] != found[1, 0]
+
+
 def test_mix_meets_targets_and_agrees_on_reruns(spark, docs):
     sized = docs.select(F.col("doc_id").alias("key"), "source", mixing.count_words(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", "text").alias("content"))
