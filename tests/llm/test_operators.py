@@ -256,6 +256,18 @@ def test_runs_are_hashed_by_compiled_code(spark):
     assert len(found) == 3 and found[1, 1] == found[2, 1] != found[1, 0]
 
 
+def test_chunks_are_hashed_by_compiled_code(spark):
+    rng = random.Random(3)
+    made_up = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = made_up(200)
+    texts = spark.createDataFrame([(n, n, " ".join(made_up(10 * n) + passage)) for n in (1, 2)], "key long, doc long, text string")
+    chunks = line_dedup._chunks(texts)
+    hashing = next(l for l in chunks._jdf.queryExecution().executedPlan().toString().split("\n") if " AS hash#" in l)
+    assert hashing.startswith("*(") and "lambdafunction" not in hashing
+    one, two = ({(r.hash, r.at - 10 * n, r.end - 10 * n) for r in chunks.where(f"doc = {n}").collect()} for n in (1, 2))
+    assert len(one & two) > 10
+
+
 def test_mix_meets_targets_and_agrees_on_reruns(spark, docs):
     sized = docs.select(F.col("doc_id").alias("key"), "source", mixing.count_words(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", "text").alias("content"))
